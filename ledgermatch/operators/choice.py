@@ -39,22 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Length of the id prefix used as the rank bucket ("fundledger_" plus three hex digits).
 RANK_BUCKET_PREFIX = 14
 
-
-def label_runs(rows: DataFrame, keys: list[str], order_col: str, gap, label: str) -> DataFrame:
-    """Number the runs of ``order_col`` inside each ``keys`` group, split where a step exceeds ``gap``.
-
-    The window runs over the distinct values of ``order_col`` per group (one
-    row per value), not over the rows, so a group with many equal values stays
-    small; the labels are joined back to the rows.
-    """
-    values = rows.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(order_col)
-    step = F.col(order_col) - F.lag(order_col).over(w)
-    values = values.withColumn("_start", F.when(step > gap, 1).otherwise(0))
-    values = values.withColumn(
-        label, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return rows.join(values.select(*keys, order_col, label), [*keys, order_col])
+# Complete cells with more rows than this are zipped by distributed ranks
+# instead of inside one Python call.
+LARGE_CELL_ROWS = 20_000
 
 
 def rank_by_id(df: DataFrame, group: list[str], id_col: str, rank_col: str = "rank") -> DataFrame:
@@ -81,48 +68,38 @@ CHOICE_SCHEMA = T.StructType(
 
 
 def serial_choice(
-    internals: pd.DataFrame,
-    externals: pd.DataFrame,
+    internals: dict[str, np.ndarray],
+    externals: dict[str, np.ndarray],
     tolerance: int,
     window_days: int | None = None,
     residual: str | None = None,
-) -> pd.DataFrame:
-    """Serial choice inside one cell.
-
-    Both frames carry ``id`` and ``q`` (quantity in millionths, relative to the
-    cell); ``d`` (effective day) when a window applies; ``key`` for the
-    institution-differs residual and ``td`` (trade day) for the date-differs
-    residual.  Returns one row per internal that has a candidate or a pair:
-    internal_id, external_id (None when every candidate was taken) and
-    n_candidates.
+) -> tuple[list, list, list]:
+    """Serial choice inside one cell; both sides given sorted by id.
+
+    Each side is a dict of arrays: ``id`` and ``q`` (quantity in millionths,
+    relative to the cell); ``d`` (effective day) when a window applies; ``key``
+    for the institution-differs residual and ``td`` (trade day) for the
+    date-differs residual.  Returns, for every internal that has a candidate,
+    its id, its chosen external (None when all its candidates were taken) and
+    its number of candidates.
     """
-    internals = internals.sort_values("id", kind="stable")
-    externals = externals.sort_values("id", kind="stable")
-    ext_ids = externals["id"].to_numpy()
-    eq = externals["q"].to_numpy(dtype=np.int64)
-    free = np.ones(len(externals), dtype=bool)
-    ed = externals["d"].to_numpy(dtype=np.int64) if window_days is not None else None
+    ext_ids = externals["id"]
+    eq = externals["q"]
+    free = np.ones(len(ext_ids), dtype=bool)
     if residual == "institution_diff":
-        ekey = externals["key"].to_numpy(dtype=object)
+        ekey = externals["key"]
         ekey_set = np.array([k is not None and k == k for k in ekey], dtype=bool)
-    if residual == "date_diff":
-        etd = externals["td"].to_numpy(dtype=np.int64)
     out_int, out_ext, out_n = [], [], []
-    iq = internals["q"].to_numpy(dtype=np.int64)
-    iid = internals["id"].to_numpy()
-    idd = internals["d"].to_numpy(dtype=np.int64) if window_days is not None else None
-    ikey = internals["key"].to_numpy(dtype=object) if residual == "institution_diff" else None
-    itd = internals["td"].to_numpy(dtype=np.int64) if residual == "date_diff" else None
-    for k in range(len(iid)):
-        ok = np.abs(eq - iq[k]) <= tolerance
-        if ed is not None:
-            ok &= np.abs(ed - idd[k]) <= window_days
+    for k in range(len(internals["id"])):
+        ok = np.abs(eq - internals["q"][k]) <= tolerance
+        if window_days is not None:
+            ok &= np.abs(externals["d"] - internals["d"][k]) <= window_days
         if residual == "institution_diff":
-            key = ikey[k]
+            key = internals["key"][k]
             if key is not None and key == key:
                 ok &= ~(ekey_set & (ekey == key))
         elif residual == "date_diff":
-            ok &= etd != itd[k]
+            ok &= externals["td"] != internals["td"][k]
         n = int(ok.sum())
         if n == 0:
             continue
@@ -132,10 +109,10 @@ def serial_choice(
             j = int(np.argmax(avail))
             free[j] = False
             chosen = ext_ids[j]
-        out_int.append(iid[k])
+        out_int.append(internals["id"][k])
         out_ext.append(chosen)
         out_n.append(n)
-    return _choice_frame(out_int, out_ext, out_n)
+    return out_int, out_ext, out_n
 
 
 def _choice_frame(internal_ids: list, external_ids: list, n_candidates: list) -> pd.DataFrame:
@@ -148,6 +125,40 @@ def _choice_frame(internal_ids: list, external_ids: list, n_candidates: list) ->
     )
 
 
+def _choose_sorted(pdf: pd.DataFrame, fields: list[str], tolerance: int, window_days, residual) -> pd.DataFrame:
+    """Serial choice for every cell of a frame sorted by (cell, s, id).
+
+    A complete cell (every internal a candidate of every external) is zipped
+    directly: the k-th internal by id takes the k-th external by id.
+    """
+    cell = pdf["cell"].to_numpy()
+    side = pdf["s"].to_numpy()
+    complete = pdf["complete"].to_numpy()
+    cols = {f: pdf[f].to_numpy() for f in fields}
+    starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+    ends = np.r_[starts[1:], len(cell)]
+    out_int, out_ext, out_n = [], [], []
+    for a, b in zip(starts, ends):
+        split = a + int(np.searchsorted(side[a:b], 1))
+        if split == a or split == b:
+            continue
+        if complete[a]:
+            n_ext = b - split
+            taken = min(split - a, n_ext)
+            out_int.extend(cols["id"][a:split])
+            out_ext.extend(cols["id"][split : split + taken])
+            out_ext.extend([None] * (split - a - taken))
+            out_n.extend([n_ext] * (split - a))
+            continue
+        internals = {f: cols[f][a:split] for f in fields}
+        externals = {f: cols[f][split:b] for f in fields}
+        i, e, n = serial_choice(internals, externals, tolerance, window_days, residual)
+        out_int.extend(i)
+        out_ext.extend(e)
+        out_n.extend(n)
+    return _choice_frame(out_int, out_ext, out_n)
+
+
 def choose_in_cells(
     cells: DataFrame,
     cell_keys: list[str],
@@ -155,32 +166,60 @@ def choose_in_cells(
     window_days: int | None,
     residual: str | None,
 ) -> DataFrame:
-    """Run ``serial_choice`` per cell as a grouped pandas function.
+    """Run the one-to-one choice for every cell, many cells per Arrow batch.
 
-    ``cells`` has one row per pool row with ``s`` (0 internal, 1 external),
-    ``id``, ``q`` and the residual columns; only the needed columns are sent to
-    Python.
+    Rows are hash-partitioned by cell and sorted by (cell, side, id) inside
+    each partition; a ``mapInPandas`` function walks the sorted batches and
+    carries a cell that straddles two batches over to the next one.  Only the
+    needed columns are sent to Python.
     """
-    payload = ["s", "id", "q"]
+    fields = ["id", "q"]
     if window_days is not None:
-        payload.append("d")
+        fields.append("d")
     if residual == "institution_diff":
-        payload.append("key")
+        fields.append("key")
     if residual == "date_diff":
-        payload.append("td")
+        fields.append("td")
+    prepared = sorted_cells(cells, cell_keys, ["complete", *fields], ["s", "id"])
+    return prepared.mapInPandas(
+        cell_batches(lambda pdf: _choose_sorted(pdf, fields, tolerance, window_days, residual)), schema=CHOICE_SCHEMA
+    )
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        internals = pdf[pdf["s"] == 0]
-        externals = pdf[pdf["s"] == 1]
-        if internals.empty or externals.empty:
-            return _choice_frame([], [], [])
-        return serial_choice(internals, externals, tolerance, window_days, residual)
 
-    return cells.select(*cell_keys, *payload).groupBy(*cell_keys).applyInPandas(
-        lambda pdf: run(pdf), schema=CHOICE_SCHEMA
+def sorted_cells(cells: DataFrame, cell_keys: list[str], fields: list[str], order: list[str]) -> DataFrame:
+    """Rows hash-partitioned by cell and sorted by (cell, *order) inside each partition."""
+    cell = F.concat_ws("\u001f", *[F.col(c).cast("string") for c in cell_keys]).alias("cell")
+    return cells.select(cell, "s", *[f for f in fields if f != "s"]).repartition("cell").sortWithinPartitions(
+        "cell", *order
     )
 
 
+def cell_batches(process):
+    """A ``mapInPandas`` function applying ``process`` to whole cells of sorted batches.
+
+    A cell that straddles two Arrow batches is carried over and completed with
+    the next batch before ``process`` sees it.
+    """
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf["cell"].iloc[-1]
+            tail = (pdf["cell"] == last).to_numpy()
+            carry = pdf[tail]
+            done = pdf[~tail]
+            if len(done):
+                yield process(done)
+        if carry is not None and len(carry):
+            yield process(carry)
+
+    return run
+
+
 def zip_complete(cells: DataFrame, cell_keys: list[str]) -> DataFrame:
     """Serial choice in complete cells: the k-th internal by id takes the k-th external by id.
 

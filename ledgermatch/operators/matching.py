@@ -16,11 +16,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.ids import match_id
-from ledgermatch.operators.choice import choose_in_cells, label_runs, zip_complete
+from ledgermatch.operators.choice import LARGE_CELL_ROWS, choose_in_cells, zip_complete
 from ledgermatch.schema import (
     AUTO_MATCHED,
     DATE_DIFF,
@@ -81,10 +81,11 @@ def eligible_for_feed(raw_payload, rules: Rules = DEFAULT_RULES):
     )
 
 
-def matching_view(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def matching_view(rows: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
     """The columns the passes read, with eligibility and effective day precomputed once per row."""
     effective = F.coalesce(F.col("settlement_date"), F.col("trade_date"))
     return rows.select(
+        *extra,
         "transaction_id",
         "source",
         "side",
@@ -128,41 +129,97 @@ def _pass_rows(pool: DataFrame, spec: PassSpec) -> DataFrame:
     )
 
 
-def pair_outcome(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Serial-choice outcome of one pass: (internal_id, external_id, n_candidates).
+def _label_cells(rows: DataFrame, keys: list[str], order_col: str, gap, label: str, extra_aggs: list) -> DataFrame:
+    """Cut each ``keys`` group into runs of ``order_col`` separated by steps wider than ``gap``.
 
-    One row per internal that has at least one candidate; external_id is the
-    chosen partner or null when all its candidates were taken.
+    Works on the distinct values of ``order_col`` per group (one small row per
+    value with its side counts), never on the rows, so a hot group with many
+    equal values stays small.  Returns the values with the run label and the
+    run totals: n_int, n_ext and ``extra_aggs`` over the run.
+    """
+    values = rows.groupBy(*keys, order_col).agg(
+        F.count_if(F.col("s") == 0).alias("_vi"),
+        F.count_if(F.col("s") == 1).alias("_ve"),
+        *[agg.alias(f"_v{name}") for name, agg in extra_aggs],
+    )
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    step = F.col(order_col) - F.lag(order_col).over(w)
+    values = values.withColumn(
+        label,
+        F.sum(F.when(step > gap, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    # Same partitioning as the window above (keys), so the run totals need no new shuffle.
+    run = Window.partitionBy(*keys, label)
+    values = values.withColumn("n_int", F.sum("_vi").over(run)).withColumn("n_ext", F.sum("_ve").over(run))
+    for name, agg in extra_aggs:
+        fn = F.min if name.endswith("min") else F.max
+        values = values.withColumn(name, fn(f"_v{name}").over(run))
+    return values.drop("_vi", "_ve", *[f"_v{name}" for name, _ in extra_aggs])
+
+
+def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, list[str]]:
+    """Rows of one pass labelled with their cell and the cell's totals.
+
+    Cells are the quantity runs of a block (and, for windowed passes, the
+    effective-day runs inside a quantity run).  No candidate pair crosses a
+    cell.  Only cells with both sides are kept.  Adds n_int, n_ext,
+    ``complete`` and ``q`` (quantity in millionths above the cell minimum).
     """
     rows = _pass_rows(pool, spec)
     tol = F.lit(rules.quantity_tolerance)
     block = list(spec.block)
-    rows = label_runs(rows, block, "quantity", tol, "_qcell")
-    cell = [*block, "_qcell"]
-    if spec.windowed:
-        rows = label_runs(rows, cell, "d", F.lit(rules.settlement_window_days), "_dcell")
-        cell = [*cell, "_dcell"]
-    stats = rows.groupBy(*cell).agg(
-        F.count_if(F.col("s") == 0).alias("n_int"),
-        F.count_if(F.col("s") == 1).alias("n_ext"),
-        F.min("quantity").alias("_qmin"),
-        F.max("quantity").alias("_qmax"),
-        F.min("d").alias("_dmin"),
-        F.max("d").alias("_dmax"),
-    )
-    stats = stats.where((F.col("n_int") > 0) & (F.col("n_ext") > 0))
-    complete = (F.col("_qmax") - F.col("_qmin")) <= tol
-    if spec.windowed:
-        complete = complete & ((F.col("_dmax") - F.col("_dmin")) <= rules.settlement_window_days)
-    if spec.residual is not None:
-        complete = F.lit(False)
-    stats = stats.withColumn("complete", complete)
-    cells = rows.join(stats, cell).withColumn(
-        "q", ((F.col("quantity") - F.col("_qmin")) * F.lit(1_000_000)).cast("long")
-    )
-    zipped = zip_complete(cells.where(F.col("complete")), cell)
+    if not spec.windowed:
+        values = _label_cells(
+            rows, block, "quantity", tol, "_qcell", [("_qmin", F.min("quantity")), ("_qmax", F.max("quantity"))]
+        )
+        cell = [*block, "_qcell"]
+        values = values.where((F.col("n_int") > 0) & (F.col("n_ext") > 0))
+        complete = (F.col("_qmax") - F.col("_qmin")) <= tol
+        if spec.residual is not None:
+            complete = F.lit(False)
+        values = values.withColumn("complete", complete).drop("_qmax")
+        cells = rows.join(values, [*block, "quantity"])
+    else:
+        qruns = _label_cells(rows, block, "quantity", tol, "_qcell", [])
+        qruns = qruns.where((F.col("n_int") > 0) & (F.col("n_ext") > 0)).select(*block, "quantity", "_qcell")
+        rows = rows.join(qruns, [*block, "quantity"])
+        window = rules.settlement_window_days
+        qcell = [*block, "_qcell"]
+        values = _label_cells(
+            rows,
+            qcell,
+            "d",
+            F.lit(window),
+            "_dcell",
+            [
+                ("_qmin", F.min("quantity")),
+                ("_qmax", F.max("quantity")),
+                ("_dmin", F.min("d")),
+                ("_dmax", F.max("d")),
+            ],
+        )
+        cell = [*qcell, "_dcell"]
+        values = values.where((F.col("n_int") > 0) & (F.col("n_ext") > 0))
+        complete = ((F.col("_qmax") - F.col("_qmin")) <= tol) & ((F.col("_dmax") - F.col("_dmin")) <= window)
+        values = values.withColumn("complete", complete).drop("_qmax", "_dmin", "_dmax")
+        cells = rows.join(values, [*qcell, "d"])
+    cells = cells.withColumn("q", ((F.col("quantity") - F.col("_qmin")) * F.lit(1_000_000)).cast("long"))
+    return cells, cell
+
+
+def pair_outcome(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Serial-choice outcome of one pass: (internal_id, external_id, n_candidates).
+
+    One row per internal that has at least one candidate; external_id is the
+    chosen partner or null when all its candidates were taken.  Large complete
+    cells are zipped by distributed ranks; every other cell is resolved by the
+    sorted per-partition choice function.
+    """
+    cells, cell = pass_cells(pool, spec, rules)
+    large = F.col("complete") & ((F.col("n_int") + F.col("n_ext")) > LARGE_CELL_ROWS)
+    zipped = zip_complete(cells.where(large), cell)
     chosen = choose_in_cells(
-        cells.where(~F.col("complete")),
+        cells.where(~large),
         cell,
         rules.tolerance_micros,
         rules.settlement_window_days if spec.windowed else None,
@@ -214,7 +271,7 @@ class PassResult:
     outcome: DataFrame  # pairing passes: internal_id, external_id, n_candidates; pass 5: internal_id, n_candidates
 
     def match_rows(self, run_ts: datetime) -> DataFrame:
-        ts = F.lit(run_ts).cast("timestamp")
+        ts = F.lit(run_ts).cast("timestamp_ntz")
         if self.number == SPLIT_PASS:
             rows = self.outcome.select(
                 "internal_id",
