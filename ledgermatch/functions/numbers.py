@@ -40,8 +40,8 @@ def iso_date(text: Column) -> Column:
 
 
 def decimal_text(value: Column) -> Column:
-    """A numeric value written as plain decimal text, without float notation."""
-    s = value.try_cast("decimal(38,10)").cast("string")
+    """A numeric value rounded to 6 decimals and written as plain decimal text, never in float notation."""
+    s = value.try_cast("decimal(38,6)").cast("string")
     return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 

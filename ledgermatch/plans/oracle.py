@@ -1,16 +1,10 @@
-"""Reference SQL statements, one file per query, stating in DuckDB SQL what the query returns.
-
-Each ``sql/<query>.sql`` reads the landed tables as views named after them.
-The statements are tests of the Spark jobs, not part of them.
-"""
+"""Reference SQL statements by query name (see ``reference_sql``)."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from ledgermatch.plans.reference_sql import STATEMENTS
 
 
 def oracle_statements() -> dict[str, str]:
-    """Query name -> SQL text, for every statement shipped with the library."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> DuckDB statement over the landed tables registered as views."""
+    return dict(STATEMENTS)
