@@ -13,6 +13,7 @@ its outcome is checkpointed, so the next pass starts from a short plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -355,8 +356,9 @@ def run_passes(
     """
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     pool = cut_lineage(pool)
-    results: dict[int, PassResult] = {}
-    for chain in (TRADE_CHAIN, TRANSFER_CHAIN + (SPLIT_PASS,)):
+
+    def run_chain(chain: tuple[int, ...]) -> dict[int, PassResult]:
+        done: dict[int, PassResult] = {}
         current = pool
         for number in chain:
             if number not in passes:
@@ -366,5 +368,13 @@ def run_passes(
             else:
                 outcome = cut_lineage(pair_outcome(current, PAIRING_PASSES[number], rules))
                 current = current.join(_used_ids(outcome), "transaction_id", "left_anti")
-            results[number] = PassResult(number, outcome)
+            done[number] = PassResult(number, outcome)
+        return done
+
+    # The two chains share no rows; their jobs are submitted side by side.
+    chains = [c for c in (TRADE_CHAIN, TRANSFER_CHAIN + (SPLIT_PASS,)) if any(n in passes for n in c)]
+    results: dict[int, PassResult] = {}
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool_of_chains:
+        for done in pool_of_chains.map(run_chain, chains):
+            results.update(done)
     return MatchingRun(results, run_ts)

@@ -25,6 +25,20 @@ def assert_columns(df: DataFrame, required: tuple[str, ...], table: str) -> Data
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    Parsing a source row is CPU work (regular expressions, hashing, JSON), and
+    a landed file written as one row group scans as a single task.  Spreading
+    it costs one shuffle of the raw rows and lets every core parse; a scan
+    that is already split finely enough is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class LandedTables:
     """The landed tables of one folder, each read as ``<folder>/<name>.parquet``."""
@@ -36,8 +50,8 @@ class LandedTables:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def source(self, name: str) -> DataFrame:
-        """A source table whose required columns are checked on read."""
-        return assert_columns(self.read(name), REQUIRED_COLUMNS[name], name)
+        """A source table whose required columns are checked on read, spread over the cores."""
+        return spread(assert_columns(self.read(name), REQUIRED_COLUMNS[name], name))
 
     @property
     def ledger_rows(self) -> DataFrame:

@@ -32,11 +32,28 @@ from ledgermatch.sources.store import first_delivery
 from ledgermatch.sources.tables import LandedTables
 
 
-def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table read as a file stream, with the schema of the landed files."""
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landed table read as a file stream, with the schema of the landed files.
+
+    ``<folder>/<name>.parquet`` may be one file or a folder that receives one
+    file per delivery; ``files_per_batch`` bounds how many new files one
+    micro-batch takes.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -51,12 +68,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def canonical_stream(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Canonical rows of the three source streams, with provenance, as one stream."""
     t = LandedTables(spark, folder)
-    ledger = normalise_ledger(read_stream(spark, folder, "ledger_rows"), t.type_mappings, t.institution_aliases)
-    sheet = normalise_sheet(read_stream(spark, folder, "sheet_confirmations"), t.type_mappings, t.institution_aliases)
-    feed = normalise_feed(read_stream(spark, folder, "feed_lines"), t.type_mappings, t.institution_aliases, t.institutions)
+    ledger = normalise_ledger(
+        read_stream(spark, folder, "ledger_rows", files_per_batch), t.type_mappings, t.institution_aliases
+    )
+    sheet = normalise_sheet(
+        read_stream(spark, folder, "sheet_confirmations", files_per_batch), t.type_mappings, t.institution_aliases
+    )
+    feed = normalise_feed(
+        read_stream(spark, folder, "feed_lines", files_per_batch), t.type_mappings, t.institution_aliases, t.institutions
+    )
     return with_provenance(ledger).unionByName(with_provenance(sheet)).unionByName(with_provenance(feed))
 
 
@@ -102,7 +125,9 @@ def append_batch_to_store(batch: DataFrame, batch_id: int, root: str) -> None:
     fresh.select(*CANONICAL_COLUMNS).write.mode("overwrite").parquet(f"{root}/store/batch={batch_id}")
 
 
-def stream_daily_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_daily_ingest(
+    spark: SparkSession, folder: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Ingest the three source streams into the store and reject store; return the store."""
     root = (target or work_path(spark, "stream-ingest")).rstrip("/")
 
@@ -112,7 +137,10 @@ def stream_daily_ingest(spark: SparkSession, folder: str, target: str | None = N
     def reject_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
 
-    _run(canonical_stream(spark, folder).writeStream.foreachBatch(store_batch), f"{root}/_checkpoints/store")
+    _run(
+        canonical_stream(spark, folder, files_per_batch).writeStream.foreachBatch(store_batch),
+        f"{root}/_checkpoints/store",
+    )
     _run(reject_stream(spark, folder).writeStream.foreachBatch(reject_batch), f"{root}/_checkpoints/rejects")
     return spark.read.parquet(f"{root}/store").select(*CANONICAL_COLUMNS)
 
@@ -201,7 +229,11 @@ def stream_ingest_counters(spark: SparkSession, folder: str, target: str | None
 
 
 def stream_roll_forward_matching(
-    spark: SparkSession, folder: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Match as rows stream in: each batch joins the pool and runs the matching passes.
 
@@ -222,7 +254,10 @@ def stream_roll_forward_matching(
         run = run_passes(pool, rules)
         run.matches().write.mode("overwrite").parquet(f"{root}/matches/batch={batch_id}")
 
-    _run(canonical_stream(spark, folder).writeStream.foreachBatch(match_batch), f"{root}/_checkpoints/matching")
+    _run(
+        canonical_stream(spark, folder, files_per_batch).writeStream.foreachBatch(match_batch),
+        f"{root}/_checkpoints/matching",
+    )
     return spark.read.parquet(f"{root}/matches")
 
 
