@@ -208,7 +208,9 @@ def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) ->
     return cells, cell
 
 
-def pair_outcome(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def pair_outcome(
+    pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES, large_cell_rows: int = LARGE_CELL_ROWS
+) -> DataFrame:
     """Serial-choice outcome of one pass: (internal_id, external_id, n_candidates).
 
     One row per internal that has at least one candidate; external_id is the
@@ -217,8 +219,9 @@ def pair_outcome(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES)
     sorted per-partition choice function.
     """
     cells, cell = pass_cells(pool, spec, rules)
-    large = F.col("complete") & ((F.col("n_int") + F.col("n_ext")) > LARGE_CELL_ROWS)
-    zipped = zip_complete(cells.where(large), cell)
+    # Both branches below read the cells; materialise them once instead of labelling twice.
+    cells = cut_lineage(cells)
+    large = F.col("complete") & ((F.col("n_int") + F.col("n_ext")) > large_cell_rows)
     chosen = choose_in_cells(
         cells.where(~large),
         cell,
@@ -226,7 +229,10 @@ def pair_outcome(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES)
         rules.settlement_window_days if spec.windowed else None,
         spec.residual,
     )
-    return zipped.unionByName(chosen)
+    # The distributed zip is planned only when some complete cell is too large for one call.
+    if cells.where(large).limit(1).count() == 0:
+        return chosen
+    return zip_complete(cells.where(large), cell).unionByName(chosen)
 
 
 def split_flags(pool: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -347,6 +353,7 @@ def run_passes(
     rules: Rules = DEFAULT_RULES,
     run_ts: datetime | None = None,
     passes: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7),
+    large_cell_rows: int = LARGE_CELL_ROWS,
 ) -> MatchingRun:
     """Run the passes over ``pool`` (a ``matching_view`` of the unmatched rows).
 
@@ -366,7 +373,7 @@ def run_passes(
             if number == SPLIT_PASS:
                 outcome = cut_lineage(split_flags(current, rules))
             else:
-                outcome = cut_lineage(pair_outcome(current, PAIRING_PASSES[number], rules))
+                outcome = cut_lineage(pair_outcome(current, PAIRING_PASSES[number], rules, large_cell_rows))
                 current = current.join(_used_ids(outcome), "transaction_id", "left_anti")
             done[number] = PassResult(number, outcome)
         return done

@@ -122,3 +122,22 @@ def full_run(pool):
             used = {x for p in pairs for x in p}
             current = [r for r in current if r["transaction_id"] not in used]
     return results
+
+
+def candidate_counts(pool):
+    """Pass number -> (candidate pairs on the pool that pass sees, rows the pass adds)."""
+    pool = [r for r in pool if r["is_active"]]
+    out = {}
+    for chain in ((1, 2, 6, 7), (3, 4, 5)):
+        current = list(pool)
+        for number in chain:
+            if number == 5:
+                flagged = split_counts(current)
+                out[5] = (sum(flagged.values()), len(flagged))
+                continue
+            cands = candidates(current, number)
+            pairs = mutual_min(cands)
+            out[number] = (len(cands), len(pairs))
+            used = {x for p in pairs for x in p}
+            current = [r for r in current if r["transaction_id"] not in used]
+    return out

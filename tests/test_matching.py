@@ -89,7 +89,7 @@ def test_feed_needs_eligible_internal(spark):
     ]
     _, _, got = run(spark, rows)
     assert got["g2"] == ("a2", "auto_matched", None)
-    # An ineligible internal still pairs as a partial? No: partials need a differing field.
+    # Same keys and date: no partial pass applies either, so g1 stays unmatched.
     assert "g1" not in got
 
 
@@ -134,10 +134,6 @@ def test_pool_and_status_views(spark):
     assert status == {"g1": "auto_matched", "o1": "auto_matched", "g2": "unmatched", "x1": "unmatched"}
 
 
-def _store_rows(spark, folder):
-    return [r.asDict() for r in Reconciliation(spark, folder).store.collect()]
-
-
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_passes_equal_literal_rules_on_landed_tables(spark, request, which):
     folder = request.getfixturevalue(which)
@@ -167,11 +163,11 @@ def test_replay_equals_day_by_day_runs(spark, small):
     assert got == expected
 
 
-def test_candidate_counts_are_consistent(spark, small):
-    counts = {r["pass"]: (r["candidates"], r["pairs"]) for r in Reconciliation(spark, small).run.counts().collect()}
-    assert set(counts) == {1, 2, 3, 4, 5, 6, 7}
-    for number, (cands, pairs) in counts.items():
-        assert cands >= pairs >= 0
+def test_candidate_counts_equal_literal_rules(spark, small):
+    rec = Reconciliation(spark, small)
+    expected = brute_force.candidate_counts([r.asDict() for r in rec.store.collect()])
+    counts = {r["pass"]: (r["candidates"], r["pairs"]) for r in rec.run.counts().collect()}
+    assert counts == expected
 
 
 def test_matches_have_one_row_per_internal(spark, small):
@@ -179,3 +175,13 @@ def test_matches_have_one_row_per_internal(spark, small):
     assert matches.count() == matches.select("internal_id").distinct().count()
     pairs = matches.where(F.col("external_id").isNotNull())
     assert pairs.count() == pairs.select("external_id").distinct().count()
+
+
+def test_distributed_zip_equals_literal_rules(spark, small):
+    """Every complete cell zipped by distributed ranks gives the same pairs."""
+    rec = Reconciliation(spark, small)
+    expected = brute_force.full_run([r.asDict() for r in rec.store.collect()])
+    result = run_passes(matching_view(unmatched_pool(rec.store, None)), large_cell_rows=0)
+    for number, outcome in result.results.items():
+        got = sorted((r["internal_id"], r["external_id"]) for r in outcome.pairs().collect())
+        assert got == expected[number], number
