@@ -125,3 +125,18 @@ def reject_log_recent(spark: SparkSession, folder: str) -> DataFrame:
     return rejects.select("source", "source_file", "line_number", "reason", "received_at").orderBy(
         F.col("received_at").desc(), F.col("source_file").asc(), F.col("line_number").asc()
     )
+
+
+def pool_ageing(spark: SparkSession, folder: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Unmatched pool rows per side and age bucket (days from trade date to ``today``).
+
+    Buckets: '0-30', '31-90', '91-180', '181+' and 'no trade date'; rows in
+    '181+' are the ones archiving would take.
+    """
+    return R.pool_age_buckets(Reconciliation(spark, folder).pool(), today)
+
+
+def institution_match_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per institution key and side: active rows, rows some match names, and the matched share."""
+    rec = Reconciliation(spark, folder)
+    return R.match_rates(rec.store, rec.matches)

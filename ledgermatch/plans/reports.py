@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.pool import match_sides, unmatched_pool
+from ledgermatch.operators.pool import match_sides, referenced_ids, unmatched_pool
 from ledgermatch.schema import AUTO_MATCHED, PARTIAL, TOTAL, UNMATCHED
 
 PAIR_COLUMNS = [
@@ -201,3 +201,28 @@ def write_month_reports(store: DataFrame, matches: DataFrame, path: str) -> Data
         )
         counts = per if counts is None else counts.unionByName(per)
     return counts
+
+
+AGE_BUCKETS = ((30, "0-30"), (90, "31-90"), (180, "91-180"))
+
+
+def pool_age_buckets(pool: DataFrame, today) -> DataFrame:
+    """Pool rows counted per side and age bucket of their trade date at ``today``."""
+    age = F.datediff(F.lit(today).cast("date"), F.col("trade_date"))
+    bucket = F.when(F.col("trade_date").isNull(), F.lit("no trade date"))
+    for limit, name in AGE_BUCKETS:
+        bucket = bucket.when(age <= limit, F.lit(name))
+    bucket = bucket.otherwise(F.lit("181+"))
+    return pool.groupBy("side", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.abs("quantity")).cast(TOTAL).alias("gross_quantity")
+    )
+
+
+def match_rates(store: DataFrame, matches: DataFrame) -> DataFrame:
+    """Active rows per (institution_key, side), how many some match names, and the share."""
+    named = referenced_ids(matches).withColumn("_named", F.lit(True))
+    rows = store.where(F.col("is_active")).join(named, "transaction_id", "left")
+    out = rows.groupBy("institution_key", "side").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_named").alias("matched")
+    )
+    return out.withColumn("matched_share", F.round(F.col("matched") / F.col("rows"), 4))

@@ -117,3 +117,22 @@ def test_monthly_reports_and_searches(spark):
     assert {r["transaction_id"] for r in found.collect()} == {"g1", "g2"}
     queue = [r["transaction_id"] for r in S.review_queue(status).collect()]
     assert queue == ["g2"]
+
+
+def test_pool_ageing_and_match_rates(spark):
+    today = dt.date(2026, 6, 30)
+    store = store_of(
+        spark,
+        [
+            row("g1", trade=dt.date(2026, 6, 20)), row("o1", side="external", trade=dt.date(2026, 6, 20)),
+            row("g2", isin="NO2", trade=dt.date(2026, 5, 1)), row("g3", isin="NO3", trade=dt.date(2025, 1, 1)),
+            row("g4", isin="NO4", trade=None),
+        ],
+    )
+    matches = spark.createDataFrame([("m1", "g1", "o1", "auto_matched", None, None, None, None)], MATCH_SCHEMA)
+    from ledgermatch.operators.pool import unmatched_pool
+
+    ages = {(r["side"], r["age_bucket"]): r["rows"] for r in R.pool_age_buckets(unmatched_pool(store, matches), today).collect()}
+    assert ages == {("internal", "31-90"): 1, ("internal", "181+"): 1, ("internal", "no trade date"): 1}
+    rates = {(r["institution_key"], r["side"]): (r["rows"], r["matched"]) for r in R.match_rates(store, matches).collect()}
+    assert rates == {("k1", "internal"): (4, 1), ("k1", "external"): (1, 1)}
