@@ -371,6 +371,49 @@ SELECT decision_id, action, problem FROM resolved WHERE problem IS NOT NULL"""
 MANUAL_MATCH_LOG = f"""WITH {RESOLVED_DECISIONS_CTE}
 SELECT decision_id, action, internal_id, external_id, user_id, reason, acted_at FROM resolved WHERE problem IS NULL"""
 
+DAILY_FILE_INGEST = f"""WITH {ALL_ROWS_CTE},
+classified AS (
+  SELECT a.arrival_id, a.file_name, a.arrived_at, d.source,
+    CASE WHEN d.source IS NULL THEN 'no_source'
+         WHEN a.arrival_id <> first_value(a.arrival_id) OVER (PARTITION BY a.content_digest ORDER BY a.arrived_at, a.arrival_id)
+           THEN 'duplicate'
+         ELSE 'new' END AS outcome
+  FROM file_arrivals a JOIN ({SOURCE_DETECTION}) d ON d.arrival_id = a.arrival_id
+),
+file_rows AS (SELECT DISTINCT source, source_file, row_no, transaction_id FROM all_rows),
+new_rows AS (
+  SELECT c.arrival_id, c.arrived_at, f.row_no, f.transaction_id
+  FROM classified c JOIN file_rows f ON f.source_file = c.file_name AND f.source = c.source
+  WHERE c.outcome = 'new'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, arrival_id, row_no) AS rn FROM new_rows
+),
+parsed AS (
+  SELECT arrival_id, count(*) AS rows_parsed, count(*) FILTER (WHERE rn = 1) AS rows_inserted FROM ranked GROUP BY arrival_id
+),
+reject_rows AS (
+  SELECT DISTINCT 'agentfeed' AS source, file_name AS source_file, line_no AS line FROM feed_checked WHERE error IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'fundledger', source_file, row_no FROM ledger_rows
+  WHERE NOT coalesce(cancelled, false)
+    AND NOT EXISTS (SELECT 1 FROM {LEDGER_TYPES} t WHERE t.native_type = ledger_rows.transaction_type)
+  UNION ALL
+  SELECT DISTINCT 'brokersheet', source_file, row_no FROM sheet_confirmations
+  WHERE NOT EXISTS (SELECT 1 FROM {SHEET_TYPES} t WHERE t.native_type = sheet_confirmations.type)
+),
+errors AS (
+  SELECT c.arrival_id, count(*) AS errors
+  FROM classified c JOIN reject_rows r ON r.source_file = c.file_name AND r.source = c.source
+  WHERE c.outcome = 'new' GROUP BY c.arrival_id
+)
+SELECT c.arrival_id, c.file_name, c.source, c.outcome,
+  CASE WHEN c.outcome = 'new' THEN coalesce(p.rows_parsed, 0) ELSE 0 END AS rows_parsed,
+  CASE WHEN c.outcome = 'new' THEN coalesce(p.rows_inserted, 0) ELSE 0 END AS rows_inserted,
+  CASE WHEN c.outcome = 'new' THEN coalesce(p.rows_parsed, 0) - coalesce(p.rows_inserted, 0) ELSE 0 END AS rows_skipped,
+  CASE WHEN c.outcome = 'new' THEN coalesce(e.errors, 0) ELSE 0 END AS errors
+FROM classified c LEFT JOIN parsed p ON p.arrival_id = c.arrival_id LEFT JOIN errors e ON e.arrival_id = c.arrival_id"""
+
 STATEMENTS = {
     "ledger_export_normalise": LEDGER_EXPORT_NORMALISE,
     "sheet_confirmation_normalise": SHEET_CONFIRMATION_NORMALISE,
@@ -395,4 +438,5 @@ STATEMENTS = {
     "apply_manual_decisions": APPLY_MANUAL_DECISIONS,
     "decision_rejects": DECISION_REJECTS,
     "manual_match_log": MANUAL_MATCH_LOG,
+    "daily_file_ingest": DAILY_FILE_INGEST,
 }
