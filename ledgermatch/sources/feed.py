@@ -72,7 +72,7 @@ def extract_fields(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def _checked(feed_lines: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame) -> DataFrame:
+def checked_lines(feed_lines: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame) -> DataFrame:
     """Known-code trade lines with parsed fields and an error column (null when bookable)."""
     fields = extract_fields(feed_lines)
     types = type_map(type_mappings, FEED)
@@ -91,7 +91,7 @@ def _checked(feed_lines: DataFrame, type_mappings: DataFrame, institution_aliase
 
 def feed_rejects(feed_lines: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame) -> DataFrame:
     """Trade lines of a known code that cannot be booked, with line number and reason."""
-    checked = _checked(feed_lines, type_mappings, institution_aliases)
+    checked = checked_lines(feed_lines, type_mappings, institution_aliases)
     return checked.where(F.col("error").isNotNull()).select(
         F.lit(FEED).alias("source"),
         F.col("file_name").alias("source_file"),
@@ -120,7 +120,7 @@ def normalise_feed(
     institutions: DataFrame,
 ) -> DataFrame:
     """Canonical rows of the bookable feed lines, with provenance columns."""
-    checked = _checked(feed_lines, type_mappings, institution_aliases).where(F.col("error").isNull())
+    checked = checked_lines(feed_lines, type_mappings, institution_aliases).where(F.col("error").isNull())
     checked = checked.join(display_names(institutions), "institution_key", "left")
     value = scaled_integer(F.col("quantity"), 1_000_000, 6)
     settlement = scaled_integer(F.col("settlement_amount"), 100, 2)

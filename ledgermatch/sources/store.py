@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +28,10 @@ def canonical_rows(tables: LandedTables) -> DataFrame:
 def first_delivery(rows: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per transaction_id: the earliest delivery by ``order``.
 
-    Done as a hash aggregation of ``min(struct(order..., row))`` so that copies
-    of one id are reduced map-side before the shuffle; a hot id whose copies
-    make up a large part of the input never lands whole on one task.
+    Done as an aggregation of ``min(struct(order..., row))`` with a partial
+    aggregation before the shuffle, so copies of one id are reduced map-side;
+    a hot id whose copies make up a large part of the input never lands whole
+    on one task.
     """
     order = order or DELIVERY_ORDER
     rest = [c for c in rows.columns if c not in order and c != "transaction_id"]
@@ -80,9 +79,3 @@ def all_rejects(tables: LandedTables) -> DataFrame:
     )
     other = unknown_type_rejects(tables).withColumn("raw_line", F.lit(None).cast("string"))
     return feed.unionByName(other)
-
-
-@dataclass
-class AppendCounts:
-    inserted: int
-    skipped: int

@@ -25,7 +25,7 @@ from ledgermatch.operators.pool import unmatched_pool
 from ledgermatch.schema import CANONICAL_COLUMNS, DEFAULT_RULES, FEED, INTERNAL, LEDGER, SHEET, TRANSFER_TYPES, Rules
 from ledgermatch.session import work_path
 from ledgermatch.sources.canonical import with_provenance
-from ledgermatch.sources.feed import _checked, feed_rejects, normalise_feed
+from ledgermatch.sources.feed import checked_lines, feed_rejects, normalise_feed
 from ledgermatch.sources.ledger import normalise_ledger
 from ledgermatch.sources.sheet import normalise_sheet
 from ledgermatch.sources.store import first_delivery
@@ -198,7 +198,7 @@ def counter_stream(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(0).alias("canonical"),
         F.lit(0).alias("reject"),
     )
-    checked = _checked(lines, t.type_mappings, t.institution_aliases).select(
+    checked = checked_lines(lines, t.type_mappings, t.institution_aliases).select(
         F.lit(FEED).alias("source"),
         F.to_date("received_at").alias("received_date"),
         F.lit(0).alias("raw"),

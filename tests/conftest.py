@@ -46,3 +46,18 @@ def odd(data_dir) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
+
+
+@pytest.fixture(scope="session")
+def reconciliation(spark):
+    """One reconciliation (store and matching run, built once) per folder for the whole session."""
+    from ledgermatch.plans.context import Reconciliation
+
+    cache = {}
+
+    def get(folder: str) -> Reconciliation:
+        if folder not in cache:
+            cache[folder] = Reconciliation(spark, folder)
+        return cache[folder]
+
+    return get

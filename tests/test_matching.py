@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.matching import matching_view, run_passes
 from ledgermatch.operators.pool import pool_counts, unmatched_pool, with_status
 from ledgermatch.operators.rollforward import replay_history
-from ledgermatch.plans.context import Reconciliation
 from ledgermatch.schema import CANONICAL_SCHEMA
 
 D0 = dt.date(2026, 4, 24)
@@ -135,17 +134,16 @@ def test_pool_and_status_views(spark):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_passes_equal_literal_rules_on_landed_tables(spark, request, which):
-    folder = request.getfixturevalue(which)
-    rec = Reconciliation(spark, folder)
+def test_passes_equal_literal_rules_on_landed_tables(reconciliation, request, which):
+    rec = reconciliation(request.getfixturevalue(which))
     expected = brute_force.full_run([r.asDict() for r in rec.store.collect()])
     for number, result in rec.run.results.items():
         got = sorted((r["internal_id"], r["external_id"]) for r in result.pairs().collect())
         assert got == expected[number], number
 
 
-def test_replay_equals_day_by_day_runs(spark, small):
-    rec = Reconciliation(spark, small)
+def test_replay_equals_day_by_day_runs(reconciliation, small):
+    rec = reconciliation(small)
     rows = [r.asDict() for r in rec.store.collect()]
     for r in rows:
         r["day"] = r["ingested_at"].date()
@@ -163,23 +161,23 @@ def test_replay_equals_day_by_day_runs(spark, small):
     assert got == expected
 
 
-def test_candidate_counts_equal_literal_rules(spark, small):
-    rec = Reconciliation(spark, small)
+def test_candidate_counts_equal_literal_rules(reconciliation, small):
+    rec = reconciliation(small)
     expected = brute_force.candidate_counts([r.asDict() for r in rec.store.collect()])
     counts = {r["pass"]: (r["candidates"], r["pairs"]) for r in rec.run.counts().collect()}
     assert counts == expected
 
 
-def test_matches_have_one_row_per_internal(spark, small):
-    matches = Reconciliation(spark, small).matches
+def test_matches_have_one_row_per_internal(reconciliation, small):
+    matches = reconciliation(small).matches
     assert matches.count() == matches.select("internal_id").distinct().count()
     pairs = matches.where(F.col("external_id").isNotNull())
     assert pairs.count() == pairs.select("external_id").distinct().count()
 
 
-def test_distributed_zip_equals_literal_rules(spark, small):
+def test_distributed_zip_equals_literal_rules(reconciliation, small):
     """Every complete cell zipped by distributed ranks gives the same pairs."""
-    rec = Reconciliation(spark, small)
+    rec = reconciliation(small)
     expected = brute_force.full_run([r.asDict() for r in rec.store.collect()])
     result = run_passes(matching_view(unmatched_pool(rec.store, None)), large_cell_rows=0)
     for number, outcome in result.results.items():
