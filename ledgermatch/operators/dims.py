@@ -24,13 +24,32 @@ def type_map(type_mappings: DataFrame, source: str) -> DataFrame:
     )
 
 
-def aliases(institution_aliases: DataFrame, kind: str) -> DataFrame:
-    """alias_value -> institution_key for one alias kind ('name' or 'code')."""
-    return (
+def aliases(institution_aliases: DataFrame, kind: str, institution_overrides: DataFrame | None = None) -> DataFrame:
+    """alias_value -> (institution_key, override_display) for one alias kind ('name' or 'code').
+
+    Without overrides this is the built-in dictionary and override_display is
+    null.  With ``institution_overrides`` the overrides in force are laid over
+    it: an overridden value takes the override's key (and its display name
+    when that is not empty), and values only the overrides know are added.
+    """
+    base = (
         institution_aliases.where(F.col("alias_kind") == kind)
         .select("alias_value", "institution_key")
         .dropDuplicates(["alias_value"])
     )
+    if institution_overrides is None:
+        return base.withColumn("override_display", F.lit(None).cast("string"))
+    over = overrides_latest(institution_overrides).where(F.col("lookup_kind") == kind).select(
+        F.col("lookup_value").alias("alias_value"),
+        F.col("canonical_key").alias("_override_key"),
+        F.when(F.col("display_name") != "", F.col("display_name")).alias("override_display"),
+    )
+    both = base.join(over, "alias_value", "full_outer")
+    return both.select(
+        "alias_value",
+        F.coalesce("_override_key", "institution_key").alias("institution_key"),
+        "override_display",
+    )
 
 
 def display_names(institutions: DataFrame) -> DataFrame:

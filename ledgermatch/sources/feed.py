@@ -72,12 +72,17 @@ def extract_fields(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def checked_lines(feed_lines: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame) -> DataFrame:
+def checked_lines(
+    feed_lines: DataFrame,
+    type_mappings: DataFrame,
+    institution_aliases: DataFrame,
+    institution_overrides: DataFrame | None = None,
+) -> DataFrame:
     """Known-code trade lines with parsed fields and an error column (null when bookable)."""
     fields = extract_fields(feed_lines)
     types = type_map(type_mappings, FEED)
     known = fields.join(types, fields["type_code"] == types["native_type"], "inner")
-    codes = aliases(institution_aliases, "code")
+    codes = aliases(institution_aliases, "code", institution_overrides)
     known = known.withColumn("_code", F.trim(F.col("portfolio_code")))
     known = known.join(codes, known["_code"] == codes["alias_value"], "left")
     isin = F.trim(F.col("isin"))
@@ -118,9 +123,16 @@ def normalise_feed(
     type_mappings: DataFrame,
     institution_aliases: DataFrame,
     institutions: DataFrame,
+    institution_overrides: DataFrame | None = None,
 ) -> DataFrame:
-    """Canonical rows of the bookable feed lines, with provenance columns."""
-    checked = checked_lines(feed_lines, type_mappings, institution_aliases).where(F.col("error").isNull())
+    """Canonical rows of the bookable feed lines, with provenance columns.
+
+    With ``institution_overrides`` the user overrides take precedence over the
+    built-in code dictionary, and an override's display name over the
+    institution's.
+    """
+    checked = checked_lines(feed_lines, type_mappings, institution_aliases, institution_overrides)
+    checked = checked.where(F.col("error").isNull())
     checked = checked.join(display_names(institutions), "institution_key", "left")
     value = scaled_integer(F.col("quantity"), 1_000_000, 6)
     settlement = scaled_integer(F.col("settlement_amount"), 100, 2)
@@ -130,7 +142,9 @@ def normalise_feed(
         F.lit(FEED).alias("source"),
         F.lit(EXTERNAL).alias("side"),
         F.trim(F.col("isin")).alias("isin"),
-        F.coalesce(F.col("display_name"), F.col("institution_key"), F.lit("")).alias("institution"),
+        F.coalesce(F.col("override_display"), F.col("display_name"), F.col("institution_key"), F.lit("")).alias(
+            "institution"
+        ),
         F.col("institution_key"),
         F.col("canonical_type").alias("transaction_type"),
         (value * F.col("sign")).cast(QUANTITY).alias("quantity"),

@@ -41,13 +41,20 @@ def ledger_payload(df: DataFrame):
     )
 
 
-def normalise_ledger(ledger_rows: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame) -> DataFrame:
+def normalise_ledger(
+    ledger_rows: DataFrame,
+    type_mappings: DataFrame,
+    institution_aliases: DataFrame,
+    institution_overrides: DataFrame | None = None,
+) -> DataFrame:
     """Canonical rows of the ledger export, with provenance columns.
 
     Cancelled rows are dropped (null counts as not cancelled); every other row
     gives one canonical row, repeats included.  Besides the canonical columns
     the result carries native_type, source_file, row_no and received_at, which
-    the store uses to keep the earliest delivery of an id.
+    the store uses to keep the earliest delivery of an id.  With
+    ``institution_overrides`` the user overrides take precedence over the
+    built-in name dictionary.
     """
     rows = assert_columns(ledger_rows, REQUIRED_COLUMNS["ledger_rows"], "ledger_rows")
     rows = rows.where(~F.coalesce(F.col("cancelled"), F.lit(False)))
@@ -56,7 +63,7 @@ def normalise_ledger(ledger_rows: DataFrame, type_mappings: DataFrame, instituti
         F.coalesce(F.col("cross_transaction_reference"), _optional(rows, "transaction_reference"), F.lit("")),
     )
     typed = with_canonical_types(rows, "transaction_type", type_map(type_mappings, LEDGER))
-    names = aliases(institution_aliases, "name")
+    names = aliases(institution_aliases, "name", institution_overrides).drop("override_display")
     typed = typed.withColumn("_institution", normalise_name(F.col("institution_name")))
     joined = typed.join(names, typed["_institution"] == names["alias_value"], "left")
     quantity = signed_quantity(F.col("units"), F.col("_sign"))

@@ -37,11 +37,18 @@ def sheet_payload(df: DataFrame):
     )
 
 
-def normalise_sheet(sheet_confirmations: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame) -> DataFrame:
+def normalise_sheet(
+    sheet_confirmations: DataFrame,
+    type_mappings: DataFrame,
+    institution_aliases: DataFrame,
+    institution_overrides: DataFrame | None = None,
+) -> DataFrame:
     """Canonical rows of the sheet confirmations, with provenance columns.
 
     One canonical row per sheet row, repeats included.  The sheet has no
-    settlement date, so settlement_date is null.
+    settlement date, so settlement_date is null.  With
+    ``institution_overrides`` the user overrides take precedence over the
+    built-in name dictionary.
     """
     rows = assert_columns(sheet_confirmations, REQUIRED_COLUMNS["sheet_confirmations"], "sheet_confirmations")
     rows = rows.withColumn("_payload", sheet_payload(rows)).withColumn(
@@ -49,7 +56,7 @@ def normalise_sheet(sheet_confirmations: DataFrame, type_mappings: DataFrame, in
     )
     rows = rows.withColumn("_currency", default_currency(_optional(rows, "currency")))
     typed = with_canonical_types(rows, "type", type_map(type_mappings, SHEET))
-    names = aliases(institution_aliases, "name")
+    names = aliases(institution_aliases, "name", institution_overrides).drop("override_display")
     typed = typed.withColumn("_institution", normalise_name(F.col("customer")))
     joined = typed.join(names, typed["_institution"] == names["alias_value"], "left")
     out = joined.select(

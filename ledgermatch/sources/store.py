@@ -17,11 +17,16 @@ from ledgermatch.sources.tables import LandedTables
 DELIVERY_ORDER = ["received_at", "source_file", "row_no"]
 
 
-def canonical_rows(tables: LandedTables) -> DataFrame:
-    """All canonical rows of the three sources, repeats included, with provenance."""
-    ledger = normalise_ledger(tables.ledger_rows, tables.type_mappings, tables.institution_aliases)
-    sheet = normalise_sheet(tables.sheet_confirmations, tables.type_mappings, tables.institution_aliases)
-    feed = normalise_feed(tables.feed_lines, tables.type_mappings, tables.institution_aliases, tables.institutions)
+def canonical_rows(tables: LandedTables, use_overrides: bool = False) -> DataFrame:
+    """All canonical rows of the three sources, repeats included, with provenance.
+
+    ``use_overrides`` lays the user overrides over the built-in institution
+    dictionary for the key lookups.
+    """
+    over = tables.institution_overrides if use_overrides else None
+    ledger = normalise_ledger(tables.ledger_rows, tables.type_mappings, tables.institution_aliases, over)
+    sheet = normalise_sheet(tables.sheet_confirmations, tables.type_mappings, tables.institution_aliases, over)
+    feed = normalise_feed(tables.feed_lines, tables.type_mappings, tables.institution_aliases, tables.institutions, over)
     return with_provenance(ledger).unionByName(with_provenance(sheet)).unionByName(with_provenance(feed))
 
 
@@ -40,9 +45,9 @@ def first_delivery(rows: DataFrame, order: list[str] | None = None) -> DataFrame
     return first.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in order + rest])
 
 
-def store_rows(tables: LandedTables) -> DataFrame:
+def store_rows(tables: LandedTables, use_overrides: bool = False) -> DataFrame:
     """The store built from all landed rows: one canonical row per transaction id."""
-    return first_delivery(canonical_rows(tables)).select(*CANONICAL_COLUMNS)
+    return first_delivery(canonical_rows(tables, use_overrides)).select(*CANONICAL_COLUMNS)
 
 
 def append_new(store: DataFrame | None, batch: DataFrame) -> DataFrame:

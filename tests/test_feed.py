@@ -108,3 +108,24 @@ def test_numbers_and_dates(spark, dims):
     assert got["B2"]["quantity"] == Decimal("0") and got["B2"]["trade_date"] is None
     assert got["B2"]["settlement_date"] is None
     assert got["C3"]["quantity"] == Decimal("0") and got["C3"]["trade_date"] is None
+
+
+def test_overrides_take_precedence_when_asked(spark, dims):
+    types, aliases, institutions = dims
+    overrides = spark.createDataFrame(
+        [
+            (1, "code", "7777", "test_key", "Override Name", "u1", RECEIVED, None),
+            (2, "code", "9001", "other_key", "", "u1", RECEIVED, None),
+        ],
+        "override_id bigint, lookup_kind string, lookup_value string, canonical_key string, display_name string, "
+        "added_by string, added_at timestamp, is_delete boolean",
+    )
+    lines = [line(tx_ref="A1", portfolio_code="7777"), line(tx_ref="B2")]
+    plain = {r["native_reference"]: r for r in normalise_feed(feed(spark, lines), types, aliases, institutions).collect()}
+    assert set(plain) == {"B2"} and plain["B2"]["institution_key"] == "test_key"
+    layered = {
+        r["native_reference"]: r
+        for r in normalise_feed(feed(spark, lines), types, aliases, institutions, overrides).collect()
+    }
+    assert layered["A1"]["institution_key"] == "test_key" and layered["A1"]["institution"] == "Override Name"
+    assert layered["B2"]["institution_key"] == "other_key" and layered["B2"]["institution"] == "other_key"
