@@ -67,6 +67,107 @@ CHOICE_SCHEMA = T.StructType(
 )
 
 
+class _MinTree:
+    """Minimum over index ranges with point removal (an iterative segment tree)."""
+
+    def __init__(self, values: np.ndarray):
+        n = len(values)
+        size = 1
+        while size < max(n, 1):
+            size *= 2
+        self.size = size
+        self.tree = np.full(2 * size, _NONE, dtype=np.int64)
+        self.tree[size : size + n] = values
+        lo = size
+        while lo > 1:
+            hi, lo = lo, lo // 2
+            self.tree[lo:hi] = np.minimum(self.tree[2 * lo : 2 * hi : 2], self.tree[2 * lo + 1 : 2 * hi : 2])
+
+    def query(self, lo: int, hi: int) -> int:
+        best = _NONE
+        lo += self.size
+        hi += self.size
+        tree = self.tree
+        while lo < hi:
+            if lo & 1:
+                best = min(best, tree[lo])
+                lo += 1
+            if hi & 1:
+                hi -= 1
+                best = min(best, tree[hi])
+            lo //= 2
+            hi //= 2
+        return int(best)
+
+    def remove(self, pos: int) -> None:
+        i = pos + self.size
+        self.tree[i] = _NONE
+        i //= 2
+        while i:
+            self.tree[i] = min(self.tree[2 * i], self.tree[2 * i + 1])
+            i //= 2
+
+
+_NONE = np.iinfo(np.int64).max
+
+
+def _range_choice(int_lo: np.ndarray, int_hi: np.ndarray, order_rank: np.ndarray):
+    """Serial choice when each internal's candidates are one index range of the externals.
+
+    Externals are laid out in an order (by quantity or by day) in which every
+    internal's candidates form ``[int_lo[k], int_hi[k])``; ``order_rank`` is the
+    id rank of the external at each position.  Internals arrive in id order.
+    Returns the chosen id rank (or -1) per internal.
+    """
+    tree = _MinTree(order_rank)
+    position_of = np.empty(len(order_rank), dtype=np.int64)
+    position_of[order_rank] = np.arange(len(order_rank))
+    chosen = np.full(len(int_lo), -1, dtype=np.int64)
+    for k in range(len(int_lo)):
+        if int_lo[k] >= int_hi[k]:
+            continue
+        best = tree.query(int(int_lo[k]), int(int_hi[k]))
+        if best != _NONE:
+            chosen[k] = best
+            tree.remove(int(position_of[best]))
+    return chosen
+
+
+def _group_choice(int_group: np.ndarray, ext_group: np.ndarray, wildcard_int: np.ndarray, wildcard_ext: np.ndarray):
+    """Serial choice when an internal may take any external except those of its own group.
+
+    Groups are trade days (date differs) or institution keys (institution
+    differs); a wildcard row (null key) is compatible with every group.  Each
+    group hands out its externals in id order, so a heap of group heads finds
+    the smallest allowed free external in O(log groups).  Externals are given
+    in id order; returns the chosen id rank (or -1) per internal.
+    """
+    import heapq
+
+    queues: dict = {}
+    for rank, g in enumerate(ext_group):
+        key = ("*",) if wildcard_ext[rank] else ("g", g)
+        queues.setdefault(key, []).append(rank)
+    heads = {key: 0 for key in queues}
+    heap = [(ranks[0], key) for key, ranks in queues.items()]
+    heapq.heapify(heap)
+    chosen = np.full(len(int_group), -1, dtype=np.int64)
+    for k in range(len(int_group)):
+        own = None if wildcard_int[k] else ("g", int_group[k])
+        held = []
+        while heap and heap[0][1] == own:
+            held.append(heapq.heappop(heap))
+        if heap:
+            rank, key = heapq.heappop(heap)
+            chosen[k] = rank
+            heads[key] += 1
+            if heads[key] < len(queues[key]):
+                heapq.heappush(heap, (queues[key][heads[key]], key))
+        for item in held:
+            heapq.heappush(heap, item)
+    return chosen
+
+
 def serial_choice(
     internals: dict[str, np.ndarray],
     externals: dict[str, np.ndarray],
@@ -82,7 +183,65 @@ def serial_choice(
     date-differs residual.  Returns, for every internal that has a candidate,
     its id, its chosen external (None when all its candidates were taken) and
     its number of candidates.
+
+    The candidate sets have one of three shapes, each resolved in
+    O((n + m) log m): an index range of the externals sorted by quantity (band
+    only) or by day (window inside a quantity-complete cell), or "all but my
+    own group" (partial passes inside a quantity-complete cell).  Any other
+    cell falls back to testing every pair.
     """
+    n, m = len(internals["id"]), len(externals["id"])
+    if n == 0 or m == 0:
+        return [], [], []
+    iq = np.asarray(internals["q"], dtype=np.int64)
+    eq = np.asarray(externals["q"], dtype=np.int64)
+    q_complete = max(iq.max(), eq.max()) - min(iq.min(), eq.min()) <= tolerance
+    ranks = np.arange(m, dtype=np.int64)
+    if residual is None and window_days is None:
+        order = np.argsort(eq, kind="stable")
+        sorted_q = eq[order]
+        lo = np.searchsorted(sorted_q, iq - tolerance, side="left")
+        hi = np.searchsorted(sorted_q, iq + tolerance, side="right")
+        chosen, counts = _range_choice(lo, hi, ranks[order]), hi - lo
+    elif residual is None and q_complete:
+        ed = np.asarray(externals["d"], dtype=np.int64)
+        idd = np.asarray(internals["d"], dtype=np.int64)
+        order = np.argsort(ed, kind="stable")
+        sorted_d = ed[order]
+        lo = np.searchsorted(sorted_d, idd - window_days, side="left")
+        hi = np.searchsorted(sorted_d, idd + window_days, side="right")
+        chosen, counts = _range_choice(lo, hi, ranks[order]), hi - lo
+    elif residual is not None and window_days is None and q_complete:
+        if residual == "date_diff":
+            igroup = np.asarray(internals["td"], dtype=np.int64)
+            egroup = np.asarray(externals["td"], dtype=np.int64)
+            wild_i = np.zeros(n, dtype=bool)
+            wild_e = np.zeros(m, dtype=bool)
+        else:
+            igroup = np.asarray(internals["key"], dtype=object)
+            egroup = np.asarray(externals["key"], dtype=object)
+            wild_i = np.array([k is None or k != k for k in igroup], dtype=bool)
+            wild_e = np.array([k is None or k != k for k in egroup], dtype=bool)
+        chosen = _group_choice(igroup, egroup, wild_i, wild_e)
+        same = {}
+        for g, w in zip(egroup, wild_e):
+            if not w:
+                same[g] = same.get(g, 0) + 1
+        counts = np.array([m if wild_i[k] else m - same.get(igroup[k], 0) for k in range(n)], dtype=np.int64)
+    else:
+        return _pairwise_choice(internals, externals, tolerance, window_days, residual)
+    out_int, out_ext, out_n = [], [], []
+    for k in range(n):
+        if counts[k] == 0:
+            continue
+        out_int.append(internals["id"][k])
+        out_ext.append(externals["id"][chosen[k]] if chosen[k] >= 0 else None)
+        out_n.append(int(counts[k]))
+    return out_int, out_ext, out_n
+
+
+def _pairwise_choice(internals, externals, tolerance, window_days, residual):
+    """Serial choice by testing every internal against every external (the general case)."""
     ext_ids = externals["id"]
     eq = externals["q"]
     free = np.ones(len(ext_ids), dtype=bool)

@@ -48,10 +48,11 @@ def _candidates(ints, exts, iq, eq, idays, edays, ikey, ekey, window, residual):
 
 def test_serial_choice_equals_mutual_minimum_rounds():
     rng = random.Random(7)
-    for trial in range(400):
+    for trial in range(1500):
         window = rng.choice([None, 30])
         residual = rng.choice([None, "institution_diff", "date_diff"])
-        cell = _cell(rng, rng.randrange(1, 9), rng.randrange(1, 9), rng.choice([150, 400, 1000]))
+        # Spreads below the tolerance give quantity-complete cells, which take the fast paths.
+        cell = _cell(rng, rng.randrange(1, 12), rng.randrange(1, 12), rng.choice([60, 100, 150, 400, 1000]))
         ints, exts, iq, eq, idays, edays, ikey, ekey = cell
         cands = _candidates(*cell, window, residual)
         internals = {"id": np.array(ints, dtype=object), "q": iq, "d": idays, "key": ikey, "td": idays}
