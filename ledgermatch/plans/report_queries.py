@@ -75,15 +75,21 @@ def net_position_by_isin(spark: SparkSession, folder: str) -> DataFrame:
     return R.net_positions(Reconciliation(spark, folder).store)
 
 
-def transaction_search(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    """Filtered search over active rows with their status, newest trade date first."""
+def transaction_search(spark: SparkSession, folder: str, limit: int | None = None, **filters) -> DataFrame:
+    """Filtered search over active rows with their status, newest trade date first.
+
+    ``limit`` keeps only the first rows of the ordered result (a page of a
+    screen); by default every matching row is returned.
+    """
     status = Reconciliation(spark, folder).status().where(F.col("is_active"))
-    return S.newest_first(S.filter_status(status, **filters))
+    rows = S.newest_first(S.filter_status(status, **filters))
+    return rows.limit(limit) if limit else rows
 
 
-def review_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """Active rows still unmatched or only partially matched."""
-    return S.review_queue(Reconciliation(spark, folder).status())
+def review_queue(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """Active rows still unmatched or only partially matched; ``limit`` keeps the first page."""
+    rows = S.review_queue(Reconciliation(spark, folder).status())
+    return rows.limit(limit) if limit else rows
 
 
 def archived_search(spark: SparkSession, folder: str, today: date = DEFAULT_TODAY, **filters) -> DataFrame:
