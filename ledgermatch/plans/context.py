@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermatch.operators.matching import MatchingRun, matching_view, run_passes
 from ledgermatch.operators.pool import unmatched_pool, with_status
@@ -46,7 +47,7 @@ class Reconciliation:
         """The seven passes over the store, starting from an empty match table."""
         if self._run is None:
             pool = matching_view(unmatched_pool(self.store, None), self.rules)
-            self._run = run_passes(pool, self.rules, self.run_ts)
+            self._run = run_passes(pool, self.rules, self.run_ts or self.as_of())
         return self._run
 
     @property
@@ -56,6 +57,15 @@ class Reconciliation:
             self._matches = self.run.matches()
         return self._matches
 
+    def as_of(self) -> datetime:
+        """The time of the latest delivery in the store; a run without a given time is stamped with it.
+
+        Stamping by the data rather than the clock makes a rerun over the same
+        deliveries write identical rows.
+        """
+        latest = self.store.agg(F.max("ingested_at").alias("t")).collect()[0]["t"]
+        return latest or datetime(1970, 1, 1)
+
     def pool(self) -> DataFrame:
         return unmatched_pool(self.store, self.matches)
 
