@@ -88,3 +88,19 @@ def test_dedupe_and_transfer_candidates_run(spark, small, tmp_path):
     assert deduped.count() == deduped.select("transaction_id").distinct().count()
     pairs = streams.stream_transfer_candidates(spark, small, target=str(tmp_path / "t"))
     assert pairs.where("abs(day_gap) > 30").count() == 0
+
+
+def test_stream_matching_in_one_batch_equals_batch_run(spark, small, reconciliation, tmp_path):
+    got = streams.stream_roll_forward_matching(spark, small, target=str(tmp_path / "m"))
+    cols = ["internal_id", "external_id", "status", "partial_reason"]
+    ok, a, b = same_multiset(rows_of_spark(got.select(*cols)), rows_of_spark(reconciliation(small).matches.select(*cols)))
+    assert ok, (a, b)
+
+
+def test_stream_matching_over_days_is_one_to_one(spark, small, tmp_path):
+    folder = landed_per_day(small, str(tmp_path / "landed"))
+    got = streams.stream_roll_forward_matching(spark, folder, target=str(tmp_path / "m"), files_per_batch=30)
+    assert got.select("batch").distinct().count() > 1
+    assert got.count() == got.select("internal_id").distinct().count()
+    pairs = got.where("external_id IS NOT NULL")
+    assert pairs.count() == pairs.select("external_id").distinct().count()
