@@ -158,13 +158,16 @@ def _label_cells(rows: DataFrame, keys: list[str], order_col: str, gap, label: s
     return values.drop("_vi", "_ve", *[f"_v{name}" for name, _ in extra_aggs])
 
 
-def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, list[str]]:
+def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, list[str], DataFrame]:
     """Rows of one pass labelled with their cell and the cell's totals.
 
     Cells are the quantity runs of a block (and, for windowed passes, the
     effective-day runs inside a quantity run).  No candidate pair crosses a
     cell.  Only cells with both sides are kept.  Adds n_int, n_ext,
     ``complete`` and ``q`` (quantity in millionths above the cell minimum).
+    Also returns the per-value table the labels came from (one row per
+    distinct value of a block, materialised), which is small and tells which
+    cells are large without touching the rows.
     """
     rows = _pass_rows(pool, spec)
     tol = F.lit(rules.quantity_tolerance)
@@ -178,7 +181,7 @@ def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) ->
         complete = (F.col("_qmax") - F.col("_qmin")) <= tol
         if spec.residual is not None:
             complete = F.lit(False)
-        values = values.withColumn("complete", complete).drop("_qmax")
+        values = cut_lineage(values.withColumn("complete", complete).drop("_qmax"))
         cells = rows.join(values, [*block, "quantity"])
     else:
         qruns = _label_cells(rows, block, "quantity", tol, "_qcell", [])
@@ -202,10 +205,10 @@ def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) ->
         cell = [*qcell, "_dcell"]
         values = values.where((F.col("n_int") > 0) & (F.col("n_ext") > 0))
         complete = ((F.col("_qmax") - F.col("_qmin")) <= tol) & ((F.col("_dmax") - F.col("_dmin")) <= window)
-        values = values.withColumn("complete", complete).drop("_qmax", "_dmin", "_dmax")
+        values = cut_lineage(values.withColumn("complete", complete).drop("_qmax", "_dmin", "_dmax"))
         cells = rows.join(values, [*qcell, "d"])
     cells = cells.withColumn("q", ((F.col("quantity") - F.col("_qmin")) * F.lit(1_000_000)).cast("long"))
-    return cells, cell
+    return cells, cell, values
 
 
 def pair_outcome(
@@ -218,20 +221,15 @@ def pair_outcome(
     cells are zipped by distributed ranks; every other cell is resolved by the
     sorted per-partition choice function.
     """
-    cells, cell = pass_cells(pool, spec, rules)
-    # Both branches below read the cells; materialise them once instead of labelling twice.
-    cells = cut_lineage(cells)
+    cells, cell, values = pass_cells(pool, spec, rules)
     large = F.col("complete") & ((F.col("n_int") + F.col("n_ext")) > large_cell_rows)
-    chosen = choose_in_cells(
-        cells.where(~large),
-        cell,
-        rules.tolerance_micros,
-        rules.settlement_window_days if spec.windowed else None,
-        spec.residual,
-    )
-    # The distributed zip is planned only when some complete cell is too large for one call.
-    if cells.where(large).limit(1).count() == 0:
-        return chosen
+    window = rules.settlement_window_days if spec.windowed else None
+    # The small per-value table tells whether any complete cell is too large for one call.
+    if values.where(large).limit(1).count() == 0:
+        return choose_in_cells(cells, cell, rules.tolerance_micros, window, spec.residual)
+    # Both branches read the cells; materialise them once instead of labelling twice.
+    cells = cut_lineage(cells)
+    chosen = choose_in_cells(cells.where(~large), cell, rules.tolerance_micros, window, spec.residual)
     return zip_complete(cells.where(large), cell).unionByName(chosen)
 
 

@@ -122,5 +122,5 @@ def optimal_assignment_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """A largest one-to-one pairing under the exact trade rule against sheet confirmations."""
     rec = Reconciliation(spark, folder)
     pool = matching_view(unmatched_pool(rec.store, None))
-    cells, cell = pass_cells(pool, PAIRING_PASSES[1])
+    cells, cell, _ = pass_cells(pool, PAIRING_PASSES[1])
     return maximum_pairs(cells, cell)
