@@ -369,15 +369,14 @@ def stream_archive_ttl(
         if archived is not None:
             archived = archived.where(F.col("batch") != batch_id)
             store = store.join(archived.select("transaction_id"), "transaction_id", "left_anti")
-        stale = D.archive_candidates(
-            store, matches if matches is not None else store.limit(0).select(
-                F.col("transaction_id").alias("internal_id"), F.lit(None).cast("string").alias("external_id")
-            ), progress.date(), rules
-        )
-        stale.select("transaction_id", "side", "trade_date", F.lit(False).alias("is_active"),
-                     F.lit(progress.date()).alias("archived_on")).write.mode("overwrite").parquet(
-            f"{root}/archived/batch={batch_id}"
-        )
+        stale = D.archive_candidates(store, matches, progress.date(), rules)
+        stale.select(
+            "transaction_id",
+            "side",
+            "trade_date",
+            F.lit(False).alias("is_active"),
+            F.lit(progress.date()).alias("archived_on"),
+        ).write.mode("overwrite").parquet(f"{root}/archived/batch={batch_id}")
 
     _run(canonical_stream(spark, folder).writeStream.foreachBatch(archive_batch), f"{root}/_checkpoints/archive")
     archived = _read_or_none(spark, f"{root}/archived")
