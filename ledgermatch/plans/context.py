@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.matching import MatchingRun, matching_view, run_passes
 from ledgermatch.operators.pool import unmatched_pool, with_status
-from ledgermatch.schema import DEFAULT_RULES, Rules
+from ledgermatch.schema import CANONICAL_COLUMNS, DEFAULT_RULES, Rules
 from ledgermatch.session import cut_lineage
 from ledgermatch.sources.store import store_rows
 from ledgermatch.sources.tables import LandedTables
@@ -23,10 +23,18 @@ from ledgermatch.sources.tables import LandedTables
 
 @dataclass
 class Reconciliation:
+    """Store, matching run and views over one folder of landed tables.
+
+    ``store_path`` points at a store a writing job already produced (for
+    example the ``store`` folder of the ingest job); the views then read it
+    instead of rebuilding the store from the landed tables.
+    """
+
     spark: SparkSession
     folder: str
     rules: Rules = DEFAULT_RULES
     run_ts: datetime | None = None
+    store_path: str | None = None
     _store: DataFrame | None = field(default=None, repr=False)
     _run: MatchingRun | None = field(default=None, repr=False)
     _matches: DataFrame | None = field(default=None, repr=False)
@@ -39,7 +47,10 @@ class Reconciliation:
     def store(self) -> DataFrame:
         """The transaction store built from every landed row, one row per id."""
         if self._store is None:
-            self._store = cut_lineage(store_rows(self.tables))
+            if self.store_path:
+                self._store = self.spark.read.parquet(self.store_path).select(*CANONICAL_COLUMNS)
+            else:
+                self._store = cut_lineage(store_rows(self.tables))
         return self._store
 
     @property

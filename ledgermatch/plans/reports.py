@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.pool import match_sides, referenced_ids, unmatched_pool
 from ledgermatch.schema import AUTO_MATCHED, PARTIAL, TOTAL, UNMATCHED
+from ledgermatch.session import cut_lineage
 
 PAIR_COLUMNS = [
     "internal_id",
@@ -157,14 +158,16 @@ REPORT_NAMES = (
 def all_month_reports(store: DataFrame, matches: DataFrame, k: int = 5) -> dict[str, DataFrame]:
     """The five monthly reports for every month at once, each with year and month columns."""
     summary = status_history(store, matches)
-    dev = match_pairs(store, matches).where(F.col("internal_settlement_date").isNotNull())
+    # Three reports read the match pairs; join them once.
+    all_pairs = cut_lineage(match_pairs(store, matches))
+    dev = all_pairs.where(F.col("internal_settlement_date").isNotNull())
     dev = with_month(dev, "internal_settlement_date")
     totals = dev.groupBy("year", "month", "isin").agg(
         F.sum("deviation_qty").cast(TOTAL).alias("total_deviation"), F.count(F.lit(1)).alias("n_pairs")
     )
     rank = Window.partitionBy("year", "month").orderBy(F.col("total_deviation").desc(), F.col("isin").asc())
     top = totals.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k).drop("_rank")
-    pairs = with_month(match_pairs(store, matches), "internal_settlement_date").where(F.col("year").isNotNull())
+    pairs = with_month(all_pairs, "internal_settlement_date").where(F.col("year").isNotNull())
     auto = pairs.where(F.col("status") == AUTO_MATCHED).select("year", "month", *PAIR_COLUMNS)
     partial = pairs.where(F.col("status") == PARTIAL).select("year", "month", *PAIR_COLUMNS)
     pool = unmatched_pool(store, matches).where(F.col("settlement_date").isNotNull())
