@@ -64,7 +64,15 @@ PASS_2 = PassSpec(2, TRADE_TYPES, (FEED,), TRADE_BLOCK, False, True, None, AUTO_
 PASS_3 = PassSpec(3, TRANSFER_TYPES, (SHEET,), TRANSFER_BLOCK, True, False, None, AUTO_MATCHED, None)
 PASS_4 = PassSpec(4, TRANSFER_TYPES, (FEED,), TRANSFER_BLOCK, True, True, None, AUTO_MATCHED, None)
 PASS_6 = PassSpec(
-    6, TRADE_TYPES, None, ("isin", "transaction_type", "trade_date"), False, False, "institution_diff", PARTIAL, INSTITUTION_DIFF
+    6,
+    TRADE_TYPES,
+    None,
+    ("isin", "transaction_type", "trade_date"),
+    False,
+    False,
+    "institution_diff",
+    PARTIAL,
+    INSTITUTION_DIFF,
 )
 PASS_7 = PassSpec(7, TRADE_TYPES, None, TRANSFER_BLOCK, False, False, "date_diff", PARTIAL, DATE_DIFF)
 PAIRING_PASSES = {p.number: p for p in (PASS_1, PASS_2, PASS_3, PASS_4, PASS_6, PASS_7)}

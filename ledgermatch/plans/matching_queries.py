@@ -91,9 +91,8 @@ def match_run_counters(spark: SparkSession, folder: str) -> DataFrame:
     names = ["auto_matched", "partial_institution_diff", "partial_date_diff", "transfer_split_candidate"]
 
     def stack(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.select(
-            F.inline(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).cast("long").alias("value")) for c in cols]))
-        )
+        counters = [F.struct(F.lit(c).alias("counter"), F.col(c).cast("long").alias("value")) for c in cols]
+        return df.select(F.inline(F.array(*counters)))
 
     return stack(by_kind, names).unionByName(stack(pool, ["pool_internal", "pool_external"]))
 
