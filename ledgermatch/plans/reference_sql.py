@@ -414,6 +414,32 @@ SELECT c.arrival_id, c.file_name, c.source, c.outcome,
   CASE WHEN c.outcome = 'new' THEN coalesce(e.errors, 0) ELSE 0 END AS errors
 FROM classified c LEFT JOIN parsed p ON p.arrival_id = c.arrival_id LEFT JOIN errors e ON e.arrival_id = c.arrival_id"""
 
+STREAM_INGEST_COUNTERS = f"""WITH {ALL_ROWS_CTE},
+raw AS (
+  SELECT 'fundledger' AS source, CAST(received_at AS DATE) AS received_date, count(*) AS n FROM ledger_rows GROUP BY ALL
+  UNION ALL
+  SELECT 'brokersheet', CAST(received_at AS DATE), count(*) FROM sheet_confirmations GROUP BY ALL
+  UNION ALL
+  SELECT 'agentfeed', CAST(received_at AS DATE), count(*) FROM feed_lines GROUP BY ALL
+),
+canonical AS (SELECT source, CAST(received_at AS DATE) AS received_date, count(*) AS n FROM all_rows GROUP BY ALL),
+rejects AS (
+  SELECT source, CAST(received_at AS DATE) AS received_date, count(*) AS n FROM (
+    SELECT 'agentfeed' AS source, received_at FROM feed_checked WHERE error IS NOT NULL
+    UNION ALL
+    SELECT 'fundledger', received_at FROM ledger_rows
+    WHERE NOT coalesce(cancelled, false)
+      AND NOT EXISTS (SELECT 1 FROM {LEDGER_TYPES} t WHERE t.native_type = ledger_rows.transaction_type)
+    UNION ALL
+    SELECT 'brokersheet', received_at FROM sheet_confirmations
+    WHERE NOT EXISTS (SELECT 1 FROM {SHEET_TYPES} t WHERE t.native_type = sheet_confirmations.type)
+  ) GROUP BY ALL
+)
+SELECT r.source, r.received_date, r.n AS raw_rows, coalesce(c.n, 0) AS canonical_rows, coalesce(j.n, 0) AS reject_rows
+FROM raw r
+LEFT JOIN canonical c ON c.source = r.source AND c.received_date = r.received_date
+LEFT JOIN rejects j ON j.source = r.source AND j.received_date = r.received_date"""
+
 STATEMENTS = {
     "ledger_export_normalise": LEDGER_EXPORT_NORMALISE,
     "sheet_confirmation_normalise": SHEET_CONFIRMATION_NORMALISE,
@@ -439,4 +465,8 @@ STATEMENTS = {
     "decision_rejects": DECISION_REJECTS,
     "manual_match_log": MANUAL_MATCH_LOG,
     "daily_file_ingest": DAILY_FILE_INGEST,
+    # The streams end where the batch jobs end.
+    "stream_daily_ingest": CANONICAL_STORE_APPEND,
+    "stream_file_registry": FILE_REGISTRY_DEDUPE,
+    "stream_ingest_counters": STREAM_INGEST_COUNTERS,
 }

@@ -10,6 +10,7 @@ from ledgermatch.plans import ingest_queries as ingest
 from ledgermatch.plans import jobs
 from ledgermatch.plans import report_queries as reports
 from ledgermatch.plans.reference_sql import STATEMENTS
+from ledgermatch.streaming import queries as streams
 
 QUERIES = {
     "ledger_export_normalise": ingest.ledger_export_normalise,
@@ -36,6 +37,9 @@ QUERIES = {
     "decision_rejects": decisions.decision_rejects,
     "manual_match_log": decisions.manual_match_log,
     "daily_file_ingest": jobs.daily_file_ingest,
+    "stream_daily_ingest": streams.stream_daily_ingest,
+    "stream_file_registry": streams.stream_file_registry,
+    "stream_ingest_counters": streams.stream_ingest_counters,
 }
 
 
