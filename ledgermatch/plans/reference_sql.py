@@ -8,6 +8,8 @@ the store share the fragments below.
 
 from __future__ import annotations
 
+from ledgermatch.schema import REQUIRED_COLUMNS
+
 
 def _norm(expr: str) -> str:
     """Institution-name normalisation in DuckDB SQL."""
@@ -440,6 +442,21 @@ FROM raw r
 LEFT JOIN canonical c ON c.source = r.source AND c.received_date = r.received_date
 LEFT JOIN rejects j ON j.source = r.source AND j.received_date = r.received_date"""
 
+_REQUIRED_VALUES = ", ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+
+SOURCE_SCHEMA_CHECK = f"""
+WITH required(table_name, column_name) AS (VALUES {_REQUIRED_VALUES}),
+missing AS (
+  SELECT r.table_name, r.column_name FROM required r
+  LEFT JOIN information_schema.columns c ON c.table_name = r.table_name AND c.column_name = r.column_name
+  WHERE c.column_name IS NULL
+)
+SELECT t.table_name,
+  coalesce(list_sort(list(m.column_name) FILTER (WHERE m.column_name IS NOT NULL)), CAST([] AS VARCHAR[])) AS missing,
+  count(m.column_name) = 0 AS ok
+FROM (SELECT DISTINCT table_name FROM required) t LEFT JOIN missing m ON m.table_name = t.table_name
+GROUP BY t.table_name"""
+
 STATEMENTS = {
     "ledger_export_normalise": LEDGER_EXPORT_NORMALISE,
     "sheet_confirmation_normalise": SHEET_CONFIRMATION_NORMALISE,
@@ -465,6 +482,7 @@ STATEMENTS = {
     "decision_rejects": DECISION_REJECTS,
     "manual_match_log": MANUAL_MATCH_LOG,
     "daily_file_ingest": DAILY_FILE_INGEST,
+    "source_schema_check": SOURCE_SCHEMA_CHECK,
     # The streams end where the batch jobs end.
     "stream_daily_ingest": CANONICAL_STORE_APPEND,
     "stream_file_registry": FILE_REGISTRY_DEDUPE,

@@ -63,3 +63,16 @@ def test_stable_id_is_sha1_of_the_parts(spark):
 def test_source_detection(spark):
     names = ["AgentFeed_daily_1.TXT", "x_FundTransaction_2.xlsx", "Confirmations_3.Xlsx", "agentfeed_4.xlsx.bak", "notes.pdf"]
     assert one_column(spark, names, detect_source) == ["agentfeed", "fundledger", "brokersheet", None, None]
+
+
+def test_schema_check_names_sorted_missing_columns(spark):
+    import pytest
+
+    from ledgermatch.schema import REQUIRED_COLUMNS
+    from ledgermatch.sources.tables import assert_columns, schema_check
+
+    df = spark.createDataFrame([("a",)], "file_name string")
+    rows = {r["table_name"]: (list(r["missing"]), r["ok"]) for r in schema_check(spark, {"feed_lines": df}).collect()}
+    assert rows == {"feed_lines": (["line", "line_no"], False)}
+    with pytest.raises(ValueError, match=r"\['line', 'line_no'\]"):
+        assert_columns(df, REQUIRED_COLUMNS["feed_lines"], "feed_lines")
