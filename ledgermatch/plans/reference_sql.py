@@ -442,6 +442,38 @@ FROM raw r
 LEFT JOIN canonical c ON c.source = r.source AND c.received_date = r.received_date
 LEFT JOIN rejects j ON j.source = r.source AND j.received_date = r.received_date"""
 
+REJECT_LOG_RECENT = f"""WITH {FEED_CHECKED_CTE}
+SELECT source, source_file, line_number, reason, received_at FROM (
+  SELECT 'agentfeed' AS source, file_name AS source_file, CAST(line_no AS INTEGER) AS line_number, error AS reason,
+         received_at
+  FROM feed_checked WHERE error IS NOT NULL
+  UNION ALL
+  SELECT 'fundledger', source_file, CAST(row_no AS INTEGER), 'unknown transaction type: ' || coalesce(transaction_type, ''),
+         received_at
+  FROM ledger_rows
+  WHERE NOT coalesce(cancelled, false)
+    AND NOT EXISTS (SELECT 1 FROM {LEDGER_TYPES} t WHERE t.native_type = ledger_rows.transaction_type)
+  UNION ALL
+  SELECT 'brokersheet', source_file, CAST(row_no AS INTEGER), 'unknown transaction type: ' || coalesce(type, ''),
+         received_at
+  FROM sheet_confirmations
+  WHERE NOT EXISTS (SELECT 1 FROM {SHEET_TYPES} t WHERE t.native_type = sheet_confirmations.type)
+)
+ORDER BY received_at DESC, source_file, line_number"""
+
+AUDIT_LOG_RECENT = f"""WITH {RESOLVED_DECISIONS_CTE}
+SELECT decision_id, action, internal_id, external_id, user_id, reason, acted_at FROM resolved WHERE problem IS NULL
+ORDER BY acted_at DESC, decision_id DESC LIMIT 1000"""
+
+UNDO_LIST = f"""WITH {RESOLVED_DECISIONS_CTE}
+SELECT r.decision_id, r.internal_id, r.external_id, i.isin, i.quantity AS internal_qty, e.quantity AS external_qty,
+       r.user_id AS matched_by, r.acted_at AS matched_at, r.reason
+FROM resolved r
+JOIN store i ON i.transaction_id = r.internal_id
+LEFT JOIN store e ON e.transaction_id = r.external_id
+WHERE r.problem IS NULL AND r.action = 'manual_match' AND r.external_id IS NOT NULL
+ORDER BY r.acted_at DESC, r.decision_id DESC LIMIT 200"""
+
 _REQUIRED_VALUES = ", ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
 
 SOURCE_SCHEMA_CHECK = f"""
@@ -483,6 +515,9 @@ STATEMENTS = {
     "manual_match_log": MANUAL_MATCH_LOG,
     "daily_file_ingest": DAILY_FILE_INGEST,
     "source_schema_check": SOURCE_SCHEMA_CHECK,
+    "reject_log_recent": REJECT_LOG_RECENT,
+    "audit_log_recent": AUDIT_LOG_RECENT,
+    "undo_list": UNDO_LIST,
     # The streams end where the batch jobs end.
     "stream_daily_ingest": CANONICAL_STORE_APPEND,
     "stream_file_registry": FILE_REGISTRY_DEDUPE,
