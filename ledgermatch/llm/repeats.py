@@ -94,36 +94,40 @@ def _candidates(length: int, gram: int, seen):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for row, end, data, offsets in slices(batch.column(2)):
+            for row, _, data, offsets in slices(batch.column(2)):
                 rank, first, count, twice = _runs(data, offsets, length, gram)
                 keep = twice | passes(seen.value, rank)
                 rank, first, count = rank[keep], first[keep], count[keep]
                 whole = mixed(Fingerprints(data).of(first, first + count - 1 + length)) + rank
-                place = np.searchsorted(offsets, first, "right") - 1
-                text, bounds = gathered(data, first, count - 1 + length)
-                parts.append((rank, row + place, first - offsets[place], count, whole, text, np.diff(bounds)))
+                parts.append((data, offsets, row, rank, first, count, whole))
             if not parts:
                 continue
-            rank, row, first, count, whole, text, size = (np.concatenate(x) for x in zip(*parts))
-            _, one, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            _, one, which, copies = np.unique(
+                np.concatenate([x[-1] for x in parts]), return_index=True, return_inverse=True, return_counts=True
+            )
             known = copies[which] > 1
-            sent = np.zeros(len(rank), bool)
+            sent = np.zeros(len(known), bool)
             sent[one] = True
-            starts = np.cumsum(size) - size
-            text, bounds = gathered(text, starts, np.where(sent, size, 0))
-            spread = np.where(sent, rank, mixed(row.astype(np.uint64) + rank))
-            yield pa.record_batch(
-                [
-                    pa.array(spread.view(np.int64)),
-                    batch.column(0).take(pa.array(row)),
-                    batch.column(1).take(pa.array(row)),
-                    pa.array(first),
-                    pa.array(count),
-                    pa.array(known),
-                    binary_array(text, bounds),
-                ],
-                ["rank", "doc", "version", "first", "count", "known", "bytes"],
-            )
+            at = 0
+            for data, offsets, row, rank, first, count, _ in parts:
+                own = slice(at, at := at + len(rank))
+                place = np.searchsorted(offsets, first, "right") - 1
+                text, bounds = gathered(data, first, np.where(sent[own], count - 1 + length, 0))
+                # Runs without bytes need no other run of their rank, so they are spread.
+                spread = np.where(sent[own], rank, mixed((row + place + first).astype(np.uint64) + rank))
+                doc = pa.array(row + place)
+                yield pa.record_batch(
+                    [
+                        pa.array(spread.view(np.int64)),
+                        batch.column(0).take(doc),
+                        batch.column(1).take(doc),
+                        pa.array(first - offsets[place]),
+                        pa.array(count),
+                        pa.array(known[own]),
+                        binary_array(text, bounds),
+                    ],
+                    ["rank", "doc", "version", "first", "count", "known", "bytes"],
+                )
 
     return task
 
