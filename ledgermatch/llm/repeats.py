@@ -9,8 +9,10 @@ soon as their rank is unique:
    fingerprint is the smallest.  Equal windows hold the same one, so a run of
    neighbouring windows with a smallest substring found nowhere else is unique.
    In running text about one position in seventy has to be counted for this.
-2. The runs that are left are shuffled by that substring with the bytes they
-   span.  Tasks read them in order and rank their windows at full length.
+2. The runs that are left are ranked by all bytes they span.  Equal runs repeat
+   as a whole.  Only where runs agree in part, one of each kind is looked at
+   again.
+3. The windows of these are ranked at full length.
 
 The passages found are joined to the documents, which drop them.
 """
@@ -25,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.components import stored
 from ledgermatch.llm.sieve import passes, sieve
 from ledgermatch.llm.textbatch import Fingerprints, binary_array, gathered, mixed, slices
 
@@ -80,88 +83,139 @@ def _ranks(length: int, gram: int):
     return task
 
 
-RUNS = "rank long, doc long, version long, first long, count long, known boolean, bytes binary"
+def _places(rank: np.ndarray, doc: pa.Array, version: pa.Array, first: np.ndarray) -> np.ndarray:
+    """A key for each run by where it stands."""
+    doc, version = (pc.fill_null(x, 0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for x in (doc, version))
+    return mixed(mixed(mixed(doc) + version) + first.astype(np.uint64) + rank)
 
 
 def _candidates(length: int, gram: int, seen):
-    """Runs whose smallest substring may stand elsewhere, with their bytes.
+    """Runs whose smallest substring may stand elsewhere.
 
-    Of runs that are equal within a batch one goes on with its bytes; all of
-    them are known to repeat.  So what reaches the task that gets a passage
-    copied into very many documents is one run for each batch, not each copy.
+    Of runs that are equal within a batch one goes on under its rank; all of
+    them are known to repeat, and the others are spread.  So what reaches the
+    task that gets a passage copied into very many documents is one run for
+    each batch, not each copy.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            parts = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, np.zeros(0, bool), np.zeros(0, np.uint64))]
             for row, _, data, offsets in slices(batch.column(2)):
                 rank, first, count, twice = _runs(data, offsets, length, gram)
                 keep = twice | passes(seen.value, rank)
                 rank, first, count = rank[keep], first[keep], count[keep]
-                whole = mixed(Fingerprints(data).of(first, first + count - 1 + length)) + rank
-                parts.append((data, offsets, row, rank, first, count, whole))
-            if not parts:
-                continue
-            _, one, which, copies = np.unique(
-                np.concatenate([x[-1] for x in parts]), return_index=True, return_inverse=True, return_counts=True
-            )
-            known = copies[which] > 1
-            sent = np.zeros(len(known), bool)
+                place = np.searchsorted(offsets, first, "right") - 1
+                whole = mixed(Fingerprints(data).of(first, first + count - 1 + length))
+                parts.append((rank, row + place, first - offsets[place], count, twice[keep], whole))
+            rank, row, first, count, twice, whole = (np.concatenate(x) for x in zip(*parts))
+            _, one, which, copies = np.unique(whole + rank, return_index=True, return_inverse=True, return_counts=True)
+            sent = np.zeros(len(rank), bool)
             sent[one] = True
-            at = 0
-            for data, offsets, row, rank, first, count, _ in parts:
-                own = slice(at, at := at + len(rank))
+            key = np.where(sent, rank, mixed((row + first).astype(np.uint64) + rank))
+            yield pa.record_batch(
+                [
+                    pa.array(key.view(np.int64)),
+                    pa.array(np.where(sent, whole, 0).view(np.int64)),
+                    batch.column(0).take(pa.array(row)),
+                    batch.column(1).take(pa.array(row)),
+                    pa.array(first),
+                    pa.array(count),
+                    pa.array(twice),
+                    pa.array(copies[which] > 1),
+                ],
+                ["rank", "whole", "doc", "version", "first", "count", "twice", "known"],
+            )
+
+    return task
+
+
+def _sorted_out(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """Passages that repeat as whole runs, and the keys of runs to look at again."""
+    rank, whole, first, count, twice, known = (
+        rows[c].to_numpy() for c in ("rank", "whole", "first", "count", "twice", "known")
+    )
+    pair = mixed(whole.view(np.uint64)) + rank.view(np.uint64)
+    _, one, which, copies = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+    known = known | (copies[which] > 1)
+    _, group, size = np.unique(rank, return_inverse=True, return_counts=True)
+    open_ = np.bincount(group, (~known & (size[group] > 1)) | twice) > 0
+    again = np.zeros(len(rank), bool)
+    again[one] = True
+    again &= open_[group] & (whole != 0)
+    doc, version = rows["doc"].combine_chunks(), rows["version"].combine_chunks()
+    places = _places(rank.view(np.uint64), doc, version, first).view(np.int64)
+    use = known | again
+    return pa.record_batch(
+        [
+            doc,
+            version,
+            pa.array(first),
+            pa.array(np.where(known, first + count - 1 + length, 0)),
+            pa.array(places, mask=~again),
+        ],
+        ["doc", "version", "start", "end", "place"],
+    ).filter(pa.array(use))
+
+
+def _again(length: int, gram: int, wanted):
+    """The wanted runs with their bytes."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in slices(batch.column(2)):
+                rank, first, count, _ = _runs(data, offsets, length, gram)
                 place = np.searchsorted(offsets, first, "right") - 1
-                text, bounds = gathered(data, first, np.where(sent[own], count - 1 + length, 0))
-                # Runs without bytes need no other run of their rank, so they are spread.
-                spread = np.where(sent[own], rank, mixed((row + place + first).astype(np.uint64) + rank))
-                doc = pa.array(row + place)
+                own = pa.array(row + place)
+                doc, version = batch.column(0).take(own), batch.column(1).take(own)
+                keep = passes(wanted.value, _places(rank, doc, version, first - offsets[place]))
+                text, bounds = gathered(data, first[keep], count[keep] - 1 + length)
+                chosen = pa.array(keep)
                 yield pa.record_batch(
                     [
-                        pa.array(spread.view(np.int64)),
-                        batch.column(0).take(doc),
-                        batch.column(1).take(doc),
-                        pa.array(first - offsets[place]),
-                        pa.array(count),
-                        pa.array(known[own]),
+                        pa.array(rank[keep].view(np.int64)),
+                        doc.filter(chosen),
+                        version.filter(chosen),
+                        pa.array((first - offsets[place])[keep]),
+                        pa.array(count[keep]),
                         binary_array(text, bounds),
                     ],
-                    ["rank", "doc", "version", "first", "count", "known", "bytes"],
+                    ["rank", "doc", "version", "first", "count", "bytes"],
                 )
 
     return task
 
 
 def _covered(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Passages to remove in runs; runs with one smallest substring must come together."""
-    rank, first, count, known = (rows[c].to_numpy() for c in ("rank", "first", "count", "known"))
+    """Passages whose windows stand twice in runs with the same smallest substring."""
+    rank, first, count = (rows[c].to_numpy() for c in ("rank", "first", "count"))
     _, _, data, offsets = next(slices(rows["bytes"], WHOLE))
-    open_ = np.where(np.diff(offsets) > 0, count, 0)
-    at, bounds = gathered(np.arange(len(data)), offsets[:-1], open_)
-    row = np.repeat(np.arange(len(rank)), open_)
+    at, bounds = gathered(np.arange(len(data)), offsets[:-1], count)
+    row = np.repeat(np.arange(len(rank)), count)
     window = mixed(Fingerprints(data).of(at, at + length)) + rank.view(np.uint64)[row]
     _, which, copies = np.unique(window, return_inverse=True, return_counts=True)
-    twice = (copies[which] > 1) & ~known[row]
-    edge = np.diff(np.concatenate(([False], twice, [False])).astype(np.int8))
-    fresh = np.zeros(len(twice) + 1, bool)
-    fresh[bounds[:-1]] = True
-    start = np.flatnonzero((edge == 1) | (fresh & np.append(twice, False)))
-    end = np.flatnonzero((edge == -1) | (fresh & np.concatenate(([False], twice))))
+    twice = np.concatenate(([False], copies[which] > 1, [False]))
+    fresh = np.zeros(len(twice), bool)
+    fresh[bounds] = True
+    start = np.flatnonzero(twice[1:] & (~twice[:-1] | fresh[:-1]))
+    end = np.flatnonzero(twice[:-1] & (~twice[1:] | fresh[:-1]))
     place = row[start]
-    row = np.concatenate((place, np.flatnonzero(known)))
-    start, end = start - bounds[place] + first[place], end - bounds[place] + first[place]
+    shift = first[place] - bounds[place]
+    chosen = pa.array(place)
     return pa.record_batch(
         [
-            rows["doc"].combine_chunks().take(pa.array(row)),
-            rows["version"].combine_chunks().take(pa.array(row)),
-            pa.array(np.concatenate((start, first[known]))),
-            pa.array(np.concatenate((end, (first + count)[known])) - 1 + length),
+            rows["doc"].combine_chunks().take(chosen),
+            rows["version"].combine_chunks().take(chosen),
+            pa.array(start + shift),
+            pa.array(end + shift - 1 + length),
         ],
         ["doc", "version", "start", "end"],
     )
 
 
-def _spans(length: int):
+def _by_rank(solve, length: int):
+    """Apply ``solve`` to sorted rows, all rows of a rank at once."""
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -170,13 +224,13 @@ def _spans(length: int):
             rank = batch.column(0).to_numpy()
             cut = int(np.argmax(rank == rank[-1]))
             if waiting and (cut or waiting[-1].column(0)[-1].as_py() != rank[0]):
-                yield _covered(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), length)
+                yield solve(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), length)
                 waiting = []
             elif cut:
-                yield _covered(pa.Table.from_batches([batch.slice(0, cut)]), length)
+                yield solve(pa.Table.from_batches([batch.slice(0, cut)]), length)
             waiting.append(batch.slice(cut))
         if waiting:
-            yield _covered(pa.Table.from_batches(waiting), length)
+            yield solve(pa.Table.from_batches(waiting), length)
 
     return task
 
@@ -242,11 +296,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_b
     keyed = keyed.where(F.octet_length("text") >= length)
     ranks = keyed.select("text").mapInArrow(_ranks(length, gram), "rank long")
     seen = sieve(ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"))
-    runs = keyed.mapInArrow(_candidates(length, gram, seen), RUNS)
+    runs = keyed.mapInArrow(
+        _candidates(length, gram, seen),
+        "rank long, whole long, doc long, version long, first long, count long, twice boolean, known boolean",
+    )
+    span = "doc long, version long, start long, end long"
+    sorted_out = stored(
+        runs.repartition("rank").sortWithinPartitions("rank").mapInArrow(_by_rank(_sorted_out, length), f"{span}, place long"),
+        "repeated-runs",
+    )
+    wanted = sieve(sorted_out.where("place is not null").select("place"))
+    again = keyed.mapInArrow(
+        _again(length, gram, wanted), "rank long, doc long, version long, first long, count long, bytes binary"
+    )
+    parts = again.repartition("rank").sortWithinPartitions("rank").mapInArrow(_by_rank(_covered, length), span)
     spans = (
-        runs.repartition("rank")
-        .sortWithinPartitions("rank")
-        .mapInArrow(_spans(length), "doc long, version long, start long, end long")
+        sorted_out.where("end > 0").drop("place").unionAll(parts)
         .groupBy("doc", "version")
         .agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )
