@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.packing import pack_documents
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.similar import similar_groups
+from ledgermatch.llm.tokenfiles import read_tokens, write_tokens
+from ledgermatch.session import work_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing passages of 200 bytes that stand elsewhere too takes from each document, with a digest of the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -24,3 +34,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of distinct five-word shingles and its group of near copies."""
     return similar_groups(table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read them back: each one's place, size and checksum."""
+    path = work_path(spark, "token-files")
+    write_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
