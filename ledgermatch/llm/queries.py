@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.hamming import nearest_codes, sign_codes
+from ledgermatch.llm.lines import line_verdicts
 from ledgermatch.llm.packing import pack_documents
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.similar import similar_groups
@@ -49,3 +51,14 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "token-files")
     write_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each document by its length, its repeats and how much of it stands in lines that its source repeats."""
+    return line_verdicts(table(spark, folder, "documents").withColumn("host", F.col("source")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest by sign bits to each vector whose id is a multiple of 50."""
+    codes = sign_codes(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return nearest_codes(codes, codes.where("id % 50 = 0"))

@@ -20,6 +20,7 @@ The passages found are joined to the documents, which drop them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.components import stored
 from ledgermatch.llm.sieve import passes, sieve
-from ledgermatch.llm.textbatch import Fingerprints, binary_array, gathered, mixed, slices
+from ledgermatch.llm.textbatch import Fingerprints, binary_array, by_group, gathered, mixed, slices
 
 LENGTH = 200
 GRAM = 64
@@ -213,28 +214,6 @@ def _covered(rows: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
-def _by_rank(solve, length: int):
-    """Apply ``solve`` to sorted rows, all rows of a rank at once."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rank = batch.column(0).to_numpy()
-            cut = int(np.argmax(rank == rank[-1]))
-            if waiting and (cut or waiting[-1].column(0)[-1].as_py() != rank[0]):
-                yield solve(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), length)
-                waiting = []
-            elif cut:
-                yield solve(pa.Table.from_batches([batch.slice(0, cut)]), length)
-            waiting.append(batch.slice(cut))
-        if waiting:
-            yield solve(pa.Table.from_batches(waiting), length)
-
-    return task
-
-
 def _without(text: int, spans: int, as_bytes: bool):
     """Drop the spans in column ``spans`` from the text in column ``text``."""
 
@@ -302,14 +281,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_b
     )
     span = "doc long, version long, start long, end long"
     sorted_out = stored(
-        runs.repartition("rank").sortWithinPartitions("rank").mapInArrow(_by_rank(_sorted_out, length), f"{span}, place long"),
+        runs.repartition("rank").sortWithinPartitions("rank").mapInArrow(by_group(partial(_sorted_out, length=length)), f"{span}, place long"),
         "repeated-runs",
     )
     wanted = sieve(sorted_out.where("place is not null").select("place"))
     again = keyed.mapInArrow(
         _again(length, gram, wanted), "rank long, doc long, version long, first long, count long, bytes binary"
     )
-    parts = again.repartition("rank").sortWithinPartitions("rank").mapInArrow(_by_rank(_covered, length), span)
+    parts = again.repartition("rank").sortWithinPartitions("rank").mapInArrow(by_group(partial(_covered, length=length)), span)
     spans = (
         sorted_out.where("end > 0").drop("place").unionAll(parts)
         .groupBy("doc", "version")

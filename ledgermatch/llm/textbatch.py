@@ -44,12 +44,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Fingerprints:
-    """64-bit fingerprints of any substring of ``data`` in constant time each."""
+    """64-bit fingerprints of any part of ``data`` in constant time each: bytes, or mixed 64-bit marks of words."""
 
     def __init__(self, data: np.ndarray):
         up, self._down = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * up[:-1], out=self._sums[1:])
+        np.cumsum((_CODES[data] if data.dtype == np.uint8 else data) * up[:-1], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self._sums[end] - self._sums[start]) * self._down[start]
@@ -113,3 +113,30 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow column of the byte strings between ``offsets``."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def by_group(solve):
+    """A task that hands ``solve`` all rows with one value in the first column at once, as a table.
+
+    Rows must come sorted by that column.  Neighbouring small groups share a call.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = batch.column(0)
+            last = key[-1]
+            same = pc.is_null(key) if not last.is_valid else pc.fill_null(pc.equal(key, last), False)
+            cut = int(np.argmax(same.to_numpy(zero_copy_only=False)))
+            if waiting and (cut or not waiting[-1].column(0)[-1].equals(key[0])):
+                yield solve(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+                waiting = []
+            elif cut:
+                yield solve(pa.Table.from_batches([batch.slice(0, cut)]))
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield solve(pa.Table.from_batches(waiting))
+
+    return task
