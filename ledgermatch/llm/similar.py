@@ -3,9 +3,9 @@
 An exact set similarity join: two sets link when ``|A & B| >= 0.8 |A | B|``.
 It avoids comparing most pairs in three ways.
 
-* Two linked sets share one of their rarest shingles (prefix filter).  Only
-  shingles that stand in two sets' prefixes are shuffled at all; they cut the
-  corpus into small blocks of sets that may link.
+* Two linked sets share one of the first fifth of their shingles, in an order
+  that puts rare ones first (prefix filter).  Those that stand in two sets'
+  prefixes cut the corpus into small blocks of sets that may link.
 * Within a block, index lists are kept in order of set size and hold positions.
   Sets of the wrong size are skipped as one stretch of a list, entries too far
   back in either set by their position.
@@ -34,9 +34,9 @@ from ledgermatch.llm.textbatch import LOWER, Fingerprints, mixed, slices, word_b
 WORDS = 5
 #: Shingles in a part of a block: 4 million, 32 MB.
 PART_SHINGLES = 4_000_000
-#: Shingles that a batch holds this often are reported as common; the commonest million are ordered last.
-COMMON_IN_BATCH = 4
-COMMON_KEPT = 1 << 20
+#: Shingles with fingerprints below this are counted, so that those of one set only can be ordered first.
+#: A fifth of a set is its prefix: it has no shared shingle unless nearly half of the set is shared.
+COUNTED = int(0.37 * 2**64)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -67,19 +67,26 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[
     return row[new], rank[new]
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles to be counted, each with a short mark of its set."""
     for batch in batches:
-        found = [shingles(data, offsets)[1] for _, _, data, offsets in slices(batch.column(0))]
-        rank, count = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-        often = count >= COMMON_IN_BATCH
-        yield pa.record_batch([pa.array(rank[often].view(np.int64)), pa.array(count[often])], ["shingle", "n"])
+        for begin, stop, data, offsets in slices(batch.column(0)):
+            row, rank = shingles(data, offsets)
+            mark = np.bincount(row, (rank >> np.uint64(40)).astype(float), stop - begin).astype(np.int64) % 251
+            low = rank < COUNTED
+            columns = [pa.array(rank[low].view(np.int64)), pa.array(mark[row[low]].astype(np.int16))]
+            yield pa.record_batch(columns, ["shingle", "mark"])
 
 
-def _prefixes(common):
-    """Size, fingerprint and rarest shingles of each document's set."""
+def _prefixes(shared):
+    """Size, fingerprint and first shingles of each document's set.
+
+    First come shingles that only one set has, then those not counted, then
+    shared ones.  Any order that is the same for all sets gives the same links;
+    this one makes few sets meet that don't link.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place = common.value
         for batch in batches:
             for begin, stop, data, offsets in slices(batch.column(1)):
                 row, rank = shingles(data, offsets)
@@ -87,10 +94,8 @@ def _prefixes(common):
                 bounds = np.concatenate(([0], np.cumsum(size)))
                 sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64))) for x in (rank, mixed(rank))]
                 marks = [pa.array((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64)) for x in sums]
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, rank), len(known) - 1)
-                    late = np.where(known[at] == rank, place[at], 0)
-                    rank = rank[np.argsort(row * (COMMON_KEPT * 2) + late, kind="stable")]
+                late = np.where(rank < COUNTED, 2 * passes(shared.value, rank), 1)
+                rank = rank[np.argsort(row * 3 + late, kind="stable")]
                 length = size - (8 * size + 9) // 10 + (size > 0)
                 kept = np.arange(len(rank)) - bounds[:-1][row] < length[row]
                 lists = pa.ListArray.from_arrays(
@@ -200,17 +205,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     and link with nothing.  Repeated rows give equal rows; a row without
     ``doc_id`` takes the id of its group, or null if it has none.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    common = (
-        docs.select("text").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).toArrow()
-    )
-    rank = common["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(rank)
-    last = spark.sparkContext.broadcast((rank[order], (len(rank) - np.arange(len(rank)))[order]))
+    counted = docs.select("text").mapInArrow(_counted, "shingle long, mark short")
+    shared = counted.groupBy("shingle").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low <> high")
     sets = stored(
-        docs.mapInArrow(_prefixes(last), "doc_id long, n_shingles long, mark long, mark2 long, prefix array<long>"), "shingle-sets"
+        docs.mapInArrow(_prefixes(sieve(shared.select("shingle"))), "doc_id long, n_shingles long, mark long, mark2 long, prefix array<long>"), "shingle-sets"
     )
     twice = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     seen = sieve(twice.select("shingle"))
