@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.hamming import nearest_codes, sign_codes
@@ -13,6 +13,7 @@ from ledgermatch.llm.packing import pack_documents
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.similar import similar_groups
 from ledgermatch.llm.tokenfiles import read_tokens, write_tokens
+from ledgermatch.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from ledgermatch.session import work_path
 
 
@@ -62,3 +63,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors nearest by sign bits to each vector whose id is a multiple of 50."""
     codes = sign_codes(table(spark, folder, "embeddings"), "vec_id", "embedding")
     return nearest_codes(codes, codes.where("id % 50 = 0"))
+
+
+#: From this score on a text counts as toxic.
+TOXIC = 0.7
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return learn_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model of the labels that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    score = F.col("toxicity")
+    return score_toxicity(docs, toxicity_model(spark, folder)).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= TOXIC).cast("int").alias("predicted")
+    )
