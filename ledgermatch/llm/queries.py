@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.hamming import nearest_codes, sign_codes
 from ledgermatch.llm.lines import line_verdicts
+from ledgermatch.llm.mixing import mixed_copies
 from ledgermatch.llm.packing import pack_documents
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.similar import similar_groups
@@ -86,3 +87,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, toxicity_model(spark, folder)).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= TOXIC).cast("int").alias("predicted")
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mixture of all sources by weight takes."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixed_copies(docs).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).cast("long").alias("taken")
+    )
