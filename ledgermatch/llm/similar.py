@@ -34,7 +34,7 @@ from ledgermatch.llm.textbatch import LOWER, Fingerprints, mixed, slices, word_b
 WORDS = 5
 #: Shingles in a part of a block: 4 million, 32 MB.
 PART_SHINGLES = 4_000_000
-#: Shingles with fingerprints below this are counted, so that those of one set only can be ordered first.
+#: Shingles with fingerprints below this are counted for all sets, so that those of one set only can be ordered first.
 #: A fifth of a set is its prefix: it has no shared shingle unless nearly half of the set is shared.
 COUNTED = int(0.37 * 2**64)
 
@@ -67,22 +67,37 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[
     return row[new], rank[new]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles to be counted, each with a short mark of its set."""
-    for batch in batches:
-        for begin, stop, data, offsets in slices(batch.column(0)):
-            row, rank = shingles(data, offsets)
-            mark = np.bincount(row, (rank >> np.uint64(40)).astype(float), stop - begin).astype(np.int64) % 251
-            low = rank < COUNTED
-            columns = [pa.array(rank[low].view(np.int64)), pa.array(mark[row[low]].astype(np.int16))]
-            yield pa.record_batch(columns, ["shingle", "mark"])
+def _prefix_size(size: np.ndarray) -> np.ndarray:
+    """How many shingles of a set two linked sets must have one in common of."""
+    return size - (8 * size + 9) // 10 + (size > 0)
 
 
-def _prefixes(shared):
+def _counted(shared=None):
+    """Shingles to be counted, each with a short mark of its set.
+
+    At first those below ``COUNTED``.  Once it is known which of them are
+    ``shared``, the others of those sets that have too few of their own.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, stop, data, offsets in slices(batch.column(0)):
+                row, rank = shingles(data, offsets)
+                mark = np.bincount(row, (rank >> np.uint64(40)).astype(float), stop - begin).astype(np.int64) % 251
+                use = rank < COUNTED
+                if shared:
+                    own = np.bincount(row[use][~passes(shared.value, rank[use])], minlength=stop - begin)
+                    use = ~use & (own < _prefix_size(np.bincount(row, minlength=stop - begin)))[row]
+                columns = [pa.array(rank[use].view(np.int64)), pa.array(mark[row[use]].astype(np.int16))]
+                yield pa.record_batch(columns, ["shingle", "mark"])
+
+    return task
+
+
+def _prefixes(shared, later):
     """Size, fingerprint and first shingles of each document's set.
 
-    First come shingles that only one set has, then those not counted, then
-    shared ones.  Any order that is the same for all sets gives the same links;
+    Shingles that only one set has come first, ``shared`` and ``later`` ones last.  Any order that is the same for all sets gives the same links;
     this one makes few sets meet that don't link.
     """
 
@@ -94,9 +109,9 @@ def _prefixes(shared):
                 bounds = np.concatenate(([0], np.cumsum(size)))
                 sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64))) for x in (rank, mixed(rank))]
                 marks = [pa.array((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64)) for x in sums]
-                late = np.where(rank < COUNTED, 2 * passes(shared.value, rank), 1)
+                late = np.where(rank < COUNTED, 2 * passes(shared.value, rank), 1 + passes(later.value, rank))
                 rank = rank[np.argsort(row * 3 + late, kind="stable")]
-                length = size - (8 * size + 9) // 10 + (size > 0)
+                length = _prefix_size(size)
                 kept = np.arange(len(rank)) - bounds[:-1][row] < length[row]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32)), pa.array(rank[kept].view(np.int64))
@@ -206,10 +221,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` takes the id of its group, or null if it has none.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counted = docs.select("text").mapInArrow(_counted, "shingle long, mark short")
-    shared = counted.groupBy("shingle").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low <> high")
+
+    def in_two_sets(seen=None):
+        counted = docs.select("text").mapInArrow(_counted(seen), "shingle long, mark short").groupBy("shingle")
+        return sieve(counted.agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low <> high").select("shingle"))
+
+    shared = in_two_sets()
+    later = in_two_sets(shared)
     sets = stored(
-        docs.mapInArrow(_prefixes(sieve(shared.select("shingle"))), "doc_id long, n_shingles long, mark long, mark2 long, prefix array<long>"), "shingle-sets"
+        docs.mapInArrow(_prefixes(shared, later), "doc_id long, n_shingles long, mark long, mark2 long, prefix array<long>"), "shingle-sets"
     )
     twice = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     seen = sieve(twice.select("shingle"))
