@@ -76,8 +76,7 @@ def held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return learn_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return learn_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,15 +206,17 @@ def _fitted(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 6_000) -> ToxicityModel:
-    """Fit a model to about ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), chosen by a hash of the id.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> ToxicityModel:
+    """Fit a model to the texts of about ``sample`` labelled documents, chosen by a hash of the id.
 
-    Rows without a text or label are left out.  Without rows of both kinds
-    every text gets the same score.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``, 0 or 1.  Rows without a text or label are left out.  Without
+    rows of both kinds every text gets the same score.
     """
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int")).dropna()
-    share = sample / max(1, labelled.count())
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "toxic").toArrow()
+    labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    share = sample / max(1, labels.count())
+    few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "toxic").dropna().toArrow()
     texts, toxic = chosen["text"], chosen["toxic"].to_numpy()
     model = ToxicityModel(learnt_terms(texts.to_pylist(), toxic), np.zeros(7))
     if len(toxic):
