@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.tokens import text_tokens
+from ledgermatch.session import read_or_none
 
 GROUP = ["source", "lang", "version"]
 MEASURES = ["n_documents", "n_tokens"]
@@ -42,15 +42,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", into: str
     return rows.mapInArrow(task, ", ".join([*fields, f"`{into}` long"]))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def commit_changes(changes: DataFrame, path: str, batch: str) -> bool:
     """Add a batch of changes to the totals at ``path``; False if a batch of this name was committed before.
 
@@ -58,7 +49,7 @@ def commit_changes(changes: DataFrame, path: str, batch: str) -> bool:
     ``tokens_after``.  A row without either changes nothing.  Null groups are
     groups of their own, and repeated rows are changes of their own.
     """
-    known = _stored(changes.sparkSession, path)
+    known = read_or_none(changes.sparkSession, path)
     if known is not None and known.where(F.col("batch") == batch).limit(1).count():
         return False
     after, before = (F.col(c).isNotNull().cast("long") for c in ("tokens_after", "tokens_before"))
