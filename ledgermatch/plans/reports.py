@@ -184,18 +184,18 @@ def report_months(store: DataFrame) -> DataFrame:
 def write_month_reports(store: DataFrame, matches: DataFrame, path: str) -> DataFrame:
     """Write the five reports partitioned by year and month; return row counts per (year, month, report).
 
-    Each write replaces only the month partitions it produces (dynamic
-    partition overwrite), so a rerun rewrites a month in place.  The counts are
-    read back from what was written, and months without rows count 0.
+    A run covers all months, so each report is replaced as a whole: a month that
+    no longer has rows leaves none behind.  The counts are read back from what
+    was written, and months without rows count 0.
     """
     months = report_months(store)
     counts = None
     for name, df in all_month_reports(store, matches).items():
         target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(
             target
         )
-        written = df.sparkSession.read.parquet(target).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+        written = df.sparkSession.read.schema(df.schema).parquet(target).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
         per = months.join(written, ["year", "month"], "left").select(
             F.col("year").cast("int"),
             F.col("month").cast("int"),

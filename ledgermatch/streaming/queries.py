@@ -13,7 +13,6 @@ The registered functions run each stream to the end of the available input
 
 from __future__ import annotations
 
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from ledgermatch.operators.dims import type_map
 from ledgermatch.operators.matching import matching_view, run_passes
 from ledgermatch.operators.pool import unmatched_pool
 from ledgermatch.schema import CANONICAL_COLUMNS, DEFAULT_RULES, FEED, INTERNAL, LEDGER, SHEET, TRANSFER_TYPES, Rules
-from ledgermatch.session import work_path
+from ledgermatch.session import read_or_none, work_path
 from ledgermatch.sources.canonical import with_provenance
 from ledgermatch.sources.feed import checked_lines, feed_rejects, normalise_feed
 from ledgermatch.sources.ledger import normalise_ledger
@@ -61,12 +60,6 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
 
 def canonical_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Canonical rows of the three source streams, with provenance, as one stream."""
@@ -117,7 +110,7 @@ def append_batch_to_store(batch: DataFrame, batch_id: int, root: str) -> None:
     """
     spark = batch.sparkSession
     fresh = first_delivery(batch)
-    existing = _read_or_none(spark, f"{root}/store")
+    existing = read_or_none(spark, f"{root}/store")
     if existing is not None:
         fresh = fresh.join(
             existing.where(F.col("batch") != batch_id).select("transaction_id"), "transaction_id", "left_anti"
@@ -228,6 +221,16 @@ def stream_ingest_counters(spark: SparkSession, folder: str, target: str | None
     return spark.read.parquet(f"{root}/counters")
 
 
+def match_pool(spark: SparkSession, root: str, batch_id: int, rules: Rules) -> None:
+    """Run the matching passes over the stored rows that no earlier batch matched; write the new matches."""
+    store = spark.read.parquet(f"{root}/store")
+    matches = read_or_none(spark, f"{root}/matches")
+    if matches is not None:
+        matches = matches.where(F.col("batch") != batch_id)
+    pool = matching_view(unmatched_pool(store.drop("batch"), matches), rules)
+    run_passes(pool, rules).matches().write.mode("overwrite").parquet(f"{root}/matches/batch={batch_id}")
+
+
 def stream_roll_forward_matching(
     spark: SparkSession,
     folder: str,
@@ -246,13 +249,7 @@ def stream_roll_forward_matching(
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch_to_store(batch, batch_id, root)
-        store = spark.read.parquet(f"{root}/store")
-        matches = _read_or_none(spark, f"{root}/matches")
-        if matches is not None:
-            matches = matches.where(F.col("batch") != batch_id)
-        pool = matching_view(unmatched_pool(store.drop("batch"), matches), rules)
-        run = run_passes(pool, rules)
-        run.matches().write.mode("overwrite").parquet(f"{root}/matches/batch={batch_id}")
+        match_pool(spark, root, batch_id, rules)
 
     _run(
         canonical_stream(spark, folder, files_per_batch).writeStream.foreachBatch(match_batch),
@@ -267,8 +264,8 @@ def stream_dedupe_within_watermark(
     """Drop repeated deliveries of a transaction seen within ``lateness`` of each other.
 
     ``dropDuplicatesWithinWatermark`` keeps one row per transaction id while
-    its state lives; a repeat arriving later than the bound passes through,
-    which the store's anti-join then removes exactly.
+    its state lives; rows later than the bound are dropped,
+    first deliveries included.
     """
     root = (target or work_path(spark, "stream-dedupe")).rstrip("/")
     rows = canonical_stream(spark, folder).withColumn("event_time", F.col("received_at").cast("timestamp"))
@@ -285,65 +282,49 @@ def stream_dedupe_within_watermark(
 def stream_transfer_candidates(
     spark: SparkSession,
     folder: str,
-    lateness: str = "400 days",
     target: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream-stream join of internal and external transfers settling within the window.
+    """Pairs of an internal and an external transfer that settle within the window, as rows arrive.
 
-    Both sides carry a watermark on their effective settlement time; the join
-    keys are (isin, institution key, transaction type) and the time bound is
-    the settlement window, so Spark can drop join state older than the bound
-    plus ``lateness``.  Emits (internal_id, external_id, day_gap, quantity_gap).
+    Transfers settle long before or after they are delivered, so no lateness
+    bound is safe.  Each micro-batch therefore adds its new rows to the store
+    and joins them with all stored rows of the other side: late rows find their
+    partners, and re-sent rows give no pair again.  Returns (internal_id,
+    external_id, day_gap, quantity_gap).
     """
     root = (target or work_path(spark, "stream-transfers")).rstrip("/")
-    rows = canonical_stream(spark, folder).where(
-        F.col("transaction_type").isin(*TRANSFER_TYPES)
-        & F.col("isin").isNotNull()
-        & F.col("institution_key").isNotNull()
-    )
-    rows = rows.withColumn(
-        "eff_ts", F.coalesce(F.col("settlement_date"), F.col("trade_date")).cast("timestamp")
-    ).where(F.col("eff_ts").isNotNull())
-    internal = rows.where(F.col("side") == INTERNAL).select(
-        F.col("transaction_id").alias("internal_id"),
-        F.col("isin").alias("i_isin"),
-        F.col("institution_key").alias("i_key"),
-        F.col("transaction_type").alias("i_type"),
-        F.col("quantity").alias("i_qty"),
-        F.col("eff_ts").alias("i_ts"),
-    ).withWatermark("i_ts", lateness)
-    external = rows.where(F.col("side") != INTERNAL).select(
-        F.col("transaction_id").alias("external_id"),
-        F.col("isin").alias("e_isin"),
-        F.col("institution_key").alias("e_key"),
-        F.col("transaction_type").alias("e_type"),
-        F.col("quantity").alias("e_qty"),
-        F.col("eff_ts").alias("e_ts"),
-    ).withWatermark("e_ts", lateness)
-    window = timedelta(days=rules.settlement_window_days)
-    joined = internal.join(
-        external,
-        (F.col("i_isin") == F.col("e_isin"))
-        & (F.col("i_key") == F.col("e_key"))
-        & (F.col("i_type") == F.col("e_type"))
-        & (F.col("e_ts") >= F.col("i_ts") - F.lit(window))
-        & (F.col("e_ts") <= F.col("i_ts") + F.lit(window))
-        & (F.abs(F.col("i_qty") - F.col("e_qty")) <= F.lit(rules.quantity_tolerance)),
-        "inner",
-    )
-    out = joined.select(
-        "internal_id",
-        "external_id",
-        F.datediff(F.col("e_ts"), F.col("i_ts")).alias("day_gap"),
-        (F.col("e_qty") - F.col("i_qty")).alias("quantity_gap"),
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/candidates/batch={batch_id}")
+    window = rules.settlement_window_days
 
-    _run(out.writeStream.foreachBatch(write), f"{root}/_checkpoints/transfers")
-    return _read_or_none(spark, f"{root}/candidates").drop("batch")
+    def add_pairs(batch: DataFrame, batch_id: int) -> None:
+        append_batch_to_store(batch, batch_id, root)
+        rows = spark.read.parquet(f"{root}/store").where(
+            F.col("transaction_type").isin(*TRANSFER_TYPES) & (F.col("batch") <= batch_id)
+        )
+        rows = rows.select(
+            "transaction_id", "isin", "institution_key", "transaction_type", "quantity",
+            F.coalesce("settlement_date", "trade_date").alias("settles"), (F.col("batch") == batch_id).alias("new"), "side",
+        )
+        # Neighbouring stretches of one window's length hold all partners of a row.
+        stretch = F.floor(F.unix_date("settles") / window)
+        i = rows.where(F.col("side") == INTERNAL).withColumn("at", F.explode(F.array(*(stretch + k for k in (-1, 0, 1)))))
+        e = rows.where(F.col("side") != INTERNAL).withColumn("at", stretch)
+        i, e = i.alias("i"), e.alias("e")
+        same = [F.col(f"i.{c}") == F.col(f"e.{c}") for c in ("isin", "institution_key", "transaction_type", "at")]
+        gap, difference = F.datediff("e.settles", "i.settles"), F.col("e.quantity") - F.col("i.quantity")
+        near = (F.abs(gap) <= window) & (F.abs(difference) <= F.lit(rules.quantity_tolerance))
+        pairs = i.join(e, [*same, near, F.col("i.new") | F.col("e.new")])
+        pairs.select(
+            F.col("i.transaction_id").alias("internal_id"),
+            F.col("e.transaction_id").alias("external_id"),
+            gap.alias("day_gap"),
+            difference.alias("quantity_gap"),
+        ).write.mode("overwrite").parquet(f"{root}/candidates/batch={batch_id}")
+
+    rows = canonical_stream(spark, folder, files_per_batch)
+    _run(rows.writeStream.foreachBatch(add_pairs), f"{root}/_checkpoints/transfers")
+    return spark.read.parquet(f"{root}/candidates").drop("batch")
 
 
 def stream_archive_ttl(
@@ -351,21 +332,22 @@ def stream_archive_ttl(
 ) -> DataFrame:
     """Archive unmatched rows once their trade date is 180 days behind the stream's progress.
 
-    Per micro-batch: new rows join the store; the stream's progress is the
-    latest received_at seen so far; pool rows (against the matches stored
-    next to the store) traded more than the archive age before that day are
-    written to the archive table once.  Returns the archive table.
+    Per micro-batch: new rows join the store and go through the matching passes
+    with the pool; the stream's progress is the latest received_at seen so far;
+    rows still unmatched and traded more than the archive age before that day
+    are written to the archive table once.  Returns the archive table.
     """
     root = (target or work_path(spark, "stream-archive")).rstrip("/")
 
     def archive_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch_to_store(batch, batch_id, root)
+        match_pool(spark, root, batch_id, rules)
         store = spark.read.parquet(f"{root}/store").drop("batch")
-        matches = _read_or_none(spark, f"{root}/matches")
+        matches = spark.read.parquet(f"{root}/matches")
         progress = store.agg(F.max("ingested_at").alias("p")).collect()[0]["p"]
         if progress is None:
             return
-        archived = _read_or_none(spark, f"{root}/archived")
+        archived = read_or_none(spark, f"{root}/archived")
         if archived is not None:
             archived = archived.where(F.col("batch") != batch_id)
             store = store.join(archived.select("transaction_id"), "transaction_id", "left_anti")
@@ -379,7 +361,7 @@ def stream_archive_ttl(
         ).write.mode("overwrite").parquet(f"{root}/archived/batch={batch_id}")
 
     _run(canonical_stream(spark, folder).writeStream.foreachBatch(archive_batch), f"{root}/_checkpoints/archive")
-    archived = _read_or_none(spark, f"{root}/archived")
+    archived = read_or_none(spark, f"{root}/archived")
     if archived is None:
         return spark.read.parquet(f"{root}/store").select("transaction_id", "side", "trade_date").limit(0)
     return archived.drop("batch")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import brute_force
@@ -14,19 +15,28 @@ from ledgermatch.operators.pool import pool_counts, unmatched_pool, with_status
 from ledgermatch.operators.rollforward import replay_history
 from ledgermatch.schema import CANONICAL_SCHEMA
 
-D0 = dt.date(2026, 4, 24)
-
-
-def row(tid, side="internal", source=None, isin="NO0010000001", key="k1", ttype="Subscription", qty="100",
-        trade=D0, settle="same", domain="External", active=True, ingested=None):
-    """A canonical row with the defaults of a plain matching case."""
-    source = source or ("fundledger" if side == "internal" else "brokersheet")
-    settle = trade if settle == "same" else settle
-    payload = f'{{"TradeDomain": "{domain}", "TransactionType": "{ttype}"}}' if side == "internal" else "{}"
-    return (
-        tid, source, side, isin, key.upper() if key else None, key, ttype, Decimal(qty), Decimal("0.00"), trade,
-        settle, "NOK", tid, payload, ingested or dt.datetime(2026, 4, 24, 12), active,
-    )
+D0 = dt.date(2025, 9, 10)
+
+#: What a plain trade looks like in the store; a case names only what it is about.  All values are made up.
+PLAIN = {
+    "source": "brokersheet", "side": "external", "isin": "XS7700000013", "institution": "HARBOUR", "institution_key": "harbour",
+    "transaction_type": "Subscription", "quantity": "100", "amount": "12.50", "trade_date": D0,
+    "currency": "NOK", "raw_payload": "{}", "ingested_at": dt.datetime(2025, 9, 12, 7, 30), "is_active": True,
+}
+SHORT = {"key": "institution_key", "ttype": "transaction_type", "qty": "quantity", "trade": "trade_date", "settle": "settlement_date",
+         "active": "is_active", "ingested": "ingested_at"}
+
+
+def row(tid, side="internal", domain="External", **given):
+    """A stored row as a tuple in schema order."""
+    values = PLAIN | {"side": side} | {SHORT.get(name, name): value for name, value in given.items()}
+    if side == "internal":
+        values["source"] = given.get("source", "fundledger")
+        values["raw_payload"] = json.dumps({"TradeDomain": domain, "TransactionType": values["transaction_type"]})
+    values.setdefault("settlement_date", values["trade_date"])
+    for name in ("quantity", "amount"):
+        values[name] = Decimal(values[name])
+    return tuple(values.get(name, tid) for name in CANONICAL_SCHEMA.fieldNames())
 
 
 def run(spark, rows, passes=(1, 2, 3, 4, 5, 6, 7)):
