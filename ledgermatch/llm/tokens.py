@@ -17,7 +17,9 @@ from ledgermatch.llm.textbatch import IS_SPACE, Fingerprints, gathered, mixed, s
 #: Words a worker remembers; it then starts afresh.
 KEPT_WORDS = 1_000_000
 #: White space beyond ASCII: tokenizers that keep white space see runs across it.
-WIDE_SPACE = tuple(chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+WIDE_SPACE = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+WIDE_START = np.isin(np.arange(256), [x[0] for x in WIDE_SPACE])
+WIDE_CODES = np.array([int.from_bytes(x.ljust(3, b"\0"), "big") for x in WIDE_SPACE])
 
 _loaded: dict[str, TextTokens] = {}
 
@@ -89,8 +91,8 @@ class TextTokens:
         solid = ~IS_SPACE[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
+        inner = start[~cut[start]]
         cut[start] = cut[end] = True
-        inner = start[~np.isin(start, offsets)]
         inner = inner[~solid[inner - 1]]
         cut[inner - 1] = True
         cut[inner[data[inner - 1] == 0x20]] = False
@@ -103,12 +105,9 @@ class TextTokens:
         return start, end, np.searchsorted(offsets, start, "right") - 1
 
     @staticmethod
-    def _with_wide_space(data: np.ndarray, offsets: np.ndarray) -> list[int]:
-        raw, rows = data.tobytes(), set()
-        for space in WIDE_SPACE:
-            at = raw.find(space)
-            while at >= 0:
-                row = int(np.searchsorted(offsets, at, "right")) - 1
-                rows.add(row)
-                at = raw.find(space, int(offsets[row + 1]))
-        return sorted(rows)
+    def _with_wide_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows that hold white space beyond ASCII."""
+        at = np.flatnonzero(WIDE_START[data])
+        first, second, third = (data[np.minimum(at + k, len(data) - 1)].astype(np.int64) for k in range(3))
+        code = (first << 16) + (second << 8) + np.where(first < 0xE0, 0, third)
+        return np.unique(np.searchsorted(offsets, at[np.isin(code, WIDE_CODES)], "right") - 1)
