@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.dims import type_map
 from ledgermatch.schema import CANONICAL_COLUMNS, LEDGER, SHEET
+from ledgermatch.session import read_or_none
 from ledgermatch.sources.canonical import with_provenance
 from ledgermatch.sources.feed import feed_rejects, normalise_feed
 from ledgermatch.sources.ledger import normalise_ledger
@@ -50,12 +51,13 @@ def store_rows(tables: LandedTables, use_overrides: bool = False) -> DataFrame:
     return first_delivery(canonical_rows(tables, use_overrides)).select(*CANONICAL_COLUMNS)
 
 
-def append_new(store: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Rows of ``batch`` to append: first delivery per id, ids already stored left out."""
-    fresh = first_delivery(batch)
-    if store is not None:
-        fresh = fresh.join(store.select("transaction_id"), "transaction_id", "left_anti")
-    return fresh
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Append canonical rows to the store at ``path``: each id once, and only ids that it lacks."""
+    fresh = first_delivery(rows)
+    stored = read_or_none(rows.sparkSession, path)
+    if stored is not None:
+        fresh = fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti")
+    fresh.select(*CANONICAL_COLUMNS).write.mode("append").parquet(path)
 
 
 def unknown_type_rejects(tables: LandedTables) -> DataFrame:

@@ -80,7 +80,7 @@ def reject_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rejects and unknown-type rejects of the source streams, as one stream."""
     t = LandedTables(spark, folder)
     feed = feed_rejects(read_stream(spark, folder, "feed_lines"), t.type_mappings, t.institution_aliases).select(
-        "source", "source_file", "line_number", "reason", "received_at"
+        "source", "source_file", "line_number", "reason", "received_at", "raw_line"
     )
 
     def misses(df: DataFrame, source: str, native: str) -> DataFrame:
@@ -92,6 +92,7 @@ def reject_stream(spark: SparkSession, folder: str) -> DataFrame:
             F.col("row_no").cast("int").alias("line_number"),
             F.concat(F.lit("unknown transaction type: "), F.coalesce(F.col(native), F.lit(""))).alias("reason"),
             "received_at",
+            F.lit(None).cast("string").alias("raw_line"),
         )
 
     ledger = read_stream(spark, folder, "ledger_rows").where(~F.coalesce(F.col("cancelled"), F.lit(False)))
