@@ -13,10 +13,11 @@ from ledgermatch.functions.ids import stable_transaction_id as transaction_id_of
 from ledgermatch.functions.text import detect_source
 from ledgermatch.operators import dims
 from ledgermatch.operators.matching import eligible_for_feed
-from ledgermatch.schema import FEED, INTERNAL, LEDGER, SHEET
+from ledgermatch.schema import CANONICAL_COLUMNS, FEED, INTERNAL, LEDGER, SHEET
 from ledgermatch.sources import feed as feed_source
 from ledgermatch.sources.canonical import canonical, with_provenance
 from ledgermatch.sources.files import first_arrivals
+from ledgermatch.sources.landing import typed_export
 from ledgermatch.sources.ledger import normalise_ledger
 from ledgermatch.sources.sheet import normalise_sheet
 from ledgermatch.sources.store import canonical_rows, store_rows, unknown_type_rejects
@@ -35,6 +36,18 @@ def sheet_confirmation_normalise(spark: SparkSession, folder: str) -> DataFrame:
     return canonical(normalise_sheet(t.sheet_confirmations, t.type_mappings, t.institution_aliases))
 
 
+EXPORT_COLUMNS = [c for c in CANONICAL_COLUMNS if c not in ("raw_payload", "ingested_at")]
+
+
+def normalised_exports(
+    ledger: DataFrame, sheet: DataFrame, type_mappings: DataFrame, institution_aliases: DataFrame
+) -> DataFrame:
+    """Canonical rows of both sheets, whether their exports came typed or as plain text."""
+    internal = normalise_ledger(typed_export(ledger), type_mappings, institution_aliases)
+    external = normalise_sheet(typed_export(sheet), type_mappings, institution_aliases)
+    return internal.select(*EXPORT_COLUMNS).unionByName(external.select(*EXPORT_COLUMNS))
+
+
 def feed_line_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Bookable fixed-width feed lines as canonical external rows."""
     t = LandedTables(spark, folder)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.numbers import iso_date
+
 
 def file_arrivals(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """One row per delivered file: arrival_id, file_name, arrived_at, content_digest, byte_count.
@@ -58,10 +60,38 @@ def feed_lines(spark: SparkSession, path: str, pattern: str = "*.txt") -> DataFr
     )
 
 
+#: Types of the sheet columns that are not text.
+EXPORT_TYPES = {
+    "nav_date": "date",
+    "settlement_date": "date",
+    "price_date": "date",
+    "settlement_amount": "double",
+    "units": "double",
+    "amount": "double",
+    "cancelled": "boolean",
+    "received_at": "timestamp_ntz",
+}
+
+
+def typed_export(rows: DataFrame) -> DataFrame:
+    """The rows of a sheet export with text turned into dates, numbers and flags.
+
+    A date is the first ten characters of the trimmed text.  What can't be
+    read becomes null and the row stays; columns that have a type keep it.
+    """
+    columns = []
+    for name, given in rows.dtypes:
+        column, wanted = F.col(name), EXPORT_TYPES.get(name)
+        if wanted and given == "string":
+            column = iso_date(column) if wanted == "date" else column.try_cast(wanted)
+        columns.append(column.alias(name))
+    return rows.select(*columns)
+
+
 def sheet_export(spark: SparkSession, path: str, fmt: str = "csv", schema: str | None = None) -> DataFrame:
     """A tabular export of one of the sheets, with the file name and a 1-based row number per file.
 
-    Give ``schema`` for CSV so that no inference pass reads the data twice.
+    A CSV without ``schema`` is read as text and typed by ``typed_export``.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
@@ -76,4 +106,4 @@ def sheet_export(spark: SparkSession, path: str, fmt: str = "csv", schema: str |
         F.monotonically_increasing_id().alias("_pos"),
     )
     order = Window.partitionBy("_path").orderBy("_pos")
-    return rows.withColumn("row_no", F.row_number().over(order).cast("int")).drop("_path", "_pos")
+    return typed_export(rows.withColumn("row_no", F.row_number().over(order).cast("int")).drop("_path", "_pos"))
