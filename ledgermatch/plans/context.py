@@ -1,8 +1,8 @@
 """One reconciliation over a folder of landed tables: store, matching run and derived views.
 
-The store and the matching run are each materialised once (checkpointed) and
-shared by every view built from them, so a report does not re-run the
-normalisers or the passes.
+The store is written once and the matching run is checkpointed.  Every view
+built from them shares both, so a report does not re-run the normalisers or the
+passes, and reads only its own columns of the store.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.matching import MatchingRun, matching_view, run_passes
 from ledgermatch.operators.pool import unmatched_pool, with_status
 from ledgermatch.schema import CANONICAL_COLUMNS, DEFAULT_RULES, Rules
-from ledgermatch.session import cut_lineage
+from ledgermatch.session import written
 from ledgermatch.sources.store import store_rows
 from ledgermatch.sources.tables import LandedTables
 
@@ -50,7 +50,7 @@ class Reconciliation:
             if self.store_path:
                 self._store = self.spark.read.parquet(self.store_path).select(*CANONICAL_COLUMNS)
             else:
-                self._store = cut_lineage(store_rows(self.tables))
+                self._store = written(store_rows(self.tables), "store")
         return self._store
 
     @property

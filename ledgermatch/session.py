@@ -75,6 +75,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet table and read it back, so that each reader scans only the columns it needs."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is there yet; any other error is raised."""
     try:
