@@ -377,7 +377,7 @@ DAILY_FILE_INGEST = f"""WITH {ALL_ROWS_CTE},
 classified AS (
   SELECT a.arrival_id, a.file_name, a.arrived_at, d.source,
     CASE WHEN d.source IS NULL THEN 'no_source'
-         WHEN a.arrival_id <> first_value(a.arrival_id) OVER (PARTITION BY a.content_digest ORDER BY a.arrived_at, a.arrival_id)
+         WHEN a.arrival_id <> first_value(a.arrival_id) OVER (PARTITION BY a.content_digest, d.source IS NULL ORDER BY a.arrived_at, a.arrival_id)
            THEN 'duplicate'
          ELSE 'new' END AS outcome
   FROM file_arrivals a JOIN ({SOURCE_DETECTION}) d ON d.arrival_id = a.arrival_id
