@@ -267,6 +267,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that stand for their group of similar ones: of each group the one with the smallest ``doc_id``."""
-    stays = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stays, "doc_id", "left_semi")
+    """One row of each group of similar documents: the one with the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so different texts under one
+    ``doc_id``, or without any, are documents of their own.  Of repeated rows
+    one stays, except that texts without a word stay if they have no ``doc_id``.
+    """
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    groups = similar_groups(docs.select(row.alias("doc_id"), "text")).distinct()
+    counted = docs.select(F.col("doc_id").cast("long"), row.alias("row")).groupBy("row").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    stays = (
+        counted.join(groups, F.col("row") == F.col("doc_id"))
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "n", "n_shingles")).alias("first"))
+        .select(F.col("first.row").alias("_row"), F.expr("first.n > 1 and not (first.unnamed and first.n_shingles = 0)").alias("_repeated"))
+    )
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    found = docs.withColumn("_row", row).join(stays, "_row")
+    whole = F.struct(*columns)
+    repeated = found.where("_repeated").groupBy("_row").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("_first"))
+    return found.where("not _repeated").select(*columns).unionAll(repeated.select("_first.*"))

@@ -100,10 +100,19 @@ def test_similar_groups_equal_brute_force(docs, rows, nothing):
     least = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in set(group)}
     expected = [(r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)]
     assert ordered(similar_groups(docs).collect()) == ordered(expected)
-    assert {r["doc_id"] for r in one_of_each(docs).collect()} == {x[2] for x in expected}
+    assert sorted(r["doc_id"] for r in one_of_each(docs).collect()) == sorted({x[2] for x in expected})
     assert similar_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]  # made up, each of more than 200 bytes
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0] + " end"), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, None), (4, None), (5, "")]
+    got = one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert ordered(got.collect()) == ordered([rows[0], *rows[3:]])
+    left = remove_repeats(got).where("n_removed > 0")
+    assert left.count() == 0
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(k, k + 1) for k in range(1, 60)] + [(70, 71), (71, 70), (80, 80), (90, 91), (92, 91)]
     got = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
