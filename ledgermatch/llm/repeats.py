@@ -12,7 +12,9 @@ soon as their rank is unique:
 2. The runs that are left are ranked by all bytes they span.  Equal runs repeat
    as a whole.  Only where runs agree in part, one of each kind is looked at
    again.
-3. The windows of these are ranked at full length.
+3. The windows of these are ranked at full length.  Where a passage stands in
+   very many documents, the text around it makes as many different runs.  Their
+   windows are dealt out by their own ranks, so no task gets all of these runs.
 
 The passages found are joined to the documents, which drop them.
 """
@@ -35,6 +37,8 @@ from ledgermatch.llm.textbatch import Fingerprints, binary_array, by_group, gath
 LENGTH = 200
 GRAM = 64
 WHOLE = 1 << 62
+#: Different runs with one smallest substring that a single call compares, some 3 MB of text.
+MANY = 10_000
 
 
 def _sliding(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -93,9 +97,9 @@ def _places(rank: np.ndarray, doc: pa.Array, version: pa.Array, first: np.ndarra
 def _candidates(length: int, gram: int, seen):
     """Runs whose smallest substring may stand elsewhere.
 
-    Of runs that are equal within a batch one goes on under its rank; all of
-    them are known to repeat, and the others are spread.  So what reaches the
-    task that gets a passage copied into very many documents is one run for
+    Of runs that are equal within a batch one goes on under their common key;
+    all of them are known to repeat, and the others are spread.  So what reaches
+    the task that gets a passage copied into very many documents is one run for
     each batch, not each copy.
     """
 
@@ -113,54 +117,90 @@ def _candidates(length: int, gram: int, seen):
             _, one, which, copies = np.unique(whole + rank, return_index=True, return_inverse=True, return_counts=True)
             sent = np.zeros(len(rank), bool)
             sent[one] = True
-            key = np.where(sent, rank, mixed((row + first).astype(np.uint64) + rank))
+            key = np.where(sent, mixed(whole + rank), mixed((row + first).astype(np.uint64) + rank))
             yield pa.record_batch(
                 [
                     pa.array(key.view(np.int64)),
-                    pa.array(np.where(sent, whole, 0).view(np.int64)),
+                    pa.array(rank.view(np.int64)),
                     batch.column(0).take(pa.array(row)),
                     batch.column(1).take(pa.array(row)),
                     pa.array(first),
                     pa.array(count),
                     pa.array(twice),
                     pa.array(copies[which] > 1),
+                    pa.array(sent),
                 ],
-                ["rank", "whole", "doc", "version", "first", "count", "twice", "known"],
+                ["key", "rank", "doc", "version", "first", "count", "twice", "known", "sent"],
             )
 
     return task
 
 
-def _sorted_out(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Passages that repeat as whole runs, and the keys of runs to look at again."""
-    rank, whole, first, count, twice, known = (
-        rows[c].to_numpy() for c in ("rank", "whole", "first", "count", "twice", "known")
+def _equal_runs(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """Passages that repeat as whole runs, and one run of each kind with its place; ``end`` is 0 if it has no equal."""
+    key, rank, first, count, twice, known, sent = (
+        rows[c].to_numpy() for c in ("key", "rank", "first", "count", "twice", "known", "sent")
     )
-    pair = mixed(whole.view(np.uint64)) + rank.view(np.uint64)
-    _, one, which, copies = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+    _, one, which, copies = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
     known = known | (copies[which] > 1)
-    _, group, size = np.unique(rank, return_inverse=True, return_counts=True)
-    open_ = np.bincount(group, (~known & (size[group] > 1)) | twice) > 0
-    again = np.zeros(len(rank), bool)
-    again[one] = True
-    again &= open_[group] & (whole != 0)
+    kind = np.zeros(len(key), bool)
+    kind[one] = True
+    kind &= sent
     doc, version = rows["doc"].combine_chunks(), rows["version"].combine_chunks()
     places = _places(rank.view(np.uint64), doc, version, first).view(np.int64)
-    use = known | again
     return pa.record_batch(
         [
             doc,
             version,
             pa.array(first),
             pa.array(np.where(known, first + count - 1 + length, 0)),
-            pa.array(places, mask=~again),
+            pa.array(places, mask=~kind),
+            pa.array(rank),
+            pa.array(twice),
         ],
-        ["doc", "version", "start", "end", "place"],
-    ).filter(pa.array(use))
+        ["doc", "version", "start", "end", "place", "rank", "twice"],
+    ).filter(pa.array(known | kind))
 
 
-def _again(length: int, gram: int, wanted):
-    """The wanted runs with their bytes."""
+def _places_in(ranks):
+    """Places of the runs whose rank may be among ``ranks``."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = passes(ranks.value, batch.column(0).to_numpy())
+            yield pa.record_batch([batch.column(1).filter(pa.array(keep))], ["place"])
+
+    return task
+
+
+def _stretches(chosen: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each stretch of chosen windows; none goes beyond a run's bounds."""
+    chosen = np.concatenate(([False], chosen, [False]))
+    fresh = np.zeros(len(chosen), bool)
+    fresh[bounds] = True
+    start = np.flatnonzero(chosen[1:] & (~chosen[:-1] | fresh[:-1]))
+    return start, np.flatnonzero(chosen[:-1] & (~chosen[1:] | fresh[:-1]))
+
+
+def _windows(data: np.ndarray, rank: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Key, run, first window, number of windows and own repeat for the windows of runs.
+
+    Each distinct window goes once under its rank at full length.  Stretches of
+    windows that stand twice in ``data`` are known to repeat and spread.
+    """
+    at, bounds = gathered(np.arange(len(data)), first, count)
+    run = np.repeat(np.arange(len(first)), count)
+    window = mixed(Fingerprints(data).of(at, at + length)) + rank[run]
+    _, one, which, copies = np.unique(window, return_index=True, return_inverse=True, return_counts=True)
+    start, end = _stretches(copies[which] > 1, bounds)
+    begin = np.concatenate((one, start))
+    key = np.concatenate((window[one], mixed(window[start] + at[start].astype(np.uint64))))
+    size = np.concatenate((np.ones(len(one), np.int64), end - start))
+    return key, run[begin], at[begin], size, np.arange(len(begin)) >= len(one)
+
+
+def _again(length: int, gram: int, wanted, often):
+    """The wanted runs with their bytes, or by windows and without bytes where a rank has very many runs."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,48 +210,86 @@ def _again(length: int, gram: int, wanted):
                 own = pa.array(row + place)
                 doc, version = batch.column(0).take(own), batch.column(1).take(own)
                 keep = passes(wanted.value, _places(rank, doc, version, first - offsets[place]))
-                text, bounds = gathered(data, first[keep], count[keep] - 1 + length)
-                chosen = pa.array(keep)
-                yield pa.record_batch(
-                    [
-                        pa.array(rank[keep].view(np.int64)),
-                        doc.filter(chosen),
-                        version.filter(chosen),
-                        pa.array((first - offsets[place])[keep]),
-                        pa.array(count[keep]),
-                        binary_array(text, bounds),
-                    ],
-                    ["rank", "doc", "version", "first", "count", "bytes"],
-                )
+                many = np.flatnonzero(keep & passes(often.value, rank))
+                few = np.flatnonzero(keep & ~passes(often.value, rank))
+                text, bounds = gathered(data, first[few], count[few] - 1 + length)
+                parts = [(rank[few], few, first[few], count[few], np.zeros(len(few), bool), binary_array(text, bounds))]
+                if len(many):
+                    key, run, start, size, known = _windows(data, rank[many], first[many], count[many], length)
+                    parts.append((key, many[run], start, size, known, pa.nulls(len(key), pa.binary())))
+                for key, run, start, size, known, text in parts:
+                    chosen = pa.array(run)
+                    yield pa.record_batch(
+                        [
+                            pa.array(key.view(np.int64)),
+                            doc.take(chosen),
+                            version.take(chosen),
+                            pa.array(start - offsets[place[run]]),
+                            pa.array(size),
+                            pa.array(known),
+                            text,
+                        ],
+                        ["rank", "doc", "version", "first", "count", "known", "bytes"],
+                    )
 
     return task
 
 
 def _covered(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Passages whose windows stand twice in runs with the same smallest substring."""
-    rank, first, count = (rows[c].to_numpy() for c in ("rank", "first", "count"))
-    _, _, data, offsets = next(slices(rows["bytes"], WHOLE))
-    at, bounds = gathered(np.arange(len(data)), offsets[:-1], count)
-    row = np.repeat(np.arange(len(rank)), count)
-    window = mixed(Fingerprints(data).of(at, at + length)) + rank.view(np.uint64)[row]
-    _, which, copies = np.unique(window, return_inverse=True, return_counts=True)
-    twice = np.concatenate(([False], copies[which] > 1, [False]))
-    fresh = np.zeros(len(twice), bool)
-    fresh[bounds] = True
-    start = np.flatnonzero(twice[1:] & (~twice[:-1] | fresh[:-1]))
-    end = np.flatnonzero(twice[:-1] & (~twice[1:] | fresh[:-1]))
-    place = row[start]
-    shift = first[place] - bounds[place]
-    chosen = pa.array(place)
-    return pa.record_batch(
-        [
-            rows["doc"].combine_chunks().take(chosen),
-            rows["version"].combine_chunks().take(chosen),
-            pa.array(start + shift),
-            pa.array(end + shift - 1 + length),
-        ],
-        ["doc", "version", "start", "end"],
+    """Passages whose windows stand twice: in runs with the same smallest substring, or under the same key."""
+    single = pc.is_null(rows["bytes"])
+    windows, rows = rows.filter(single), rows.filter(pc.invert(single))
+    _, which, copies = np.unique(windows["rank"].to_numpy(), return_inverse=True, return_counts=True)
+    windows = windows.filter(pa.array(windows["known"].to_numpy() | (copies[which] > 1)))
+    begin, size = windows["first"].to_numpy(), windows["count"].to_numpy()
+    found = [(windows, np.arange(len(windows)), begin, begin + size)]
+    if len(rows):
+        rank, first, count = (rows[c].to_numpy() for c in ("rank", "first", "count"))
+        _, _, data, offsets = next(slices(rows["bytes"], WHOLE))
+        at, bounds = gathered(np.arange(len(data)), offsets[:-1], count)
+        row = np.repeat(np.arange(len(rank)), count)
+        window = mixed(Fingerprints(data).of(at, at + length)) + rank.view(np.uint64)[row]
+        _, which, copies = np.unique(window, return_inverse=True, return_counts=True)
+        start, end = _stretches(copies[which] > 1, bounds)
+        shift = first[row[start]] - bounds[row[start]]
+        found.append((rows, row[start], start + shift, end + shift))
+    columns = [
+        pa.concat_arrays([x for table, place, _, _ in found for x in table[c].take(pa.array(place)).cast(pa.int64()).chunks])
+        for c in ("doc", "version")
+    ]
+    start, end = (np.concatenate([x[k] for x in found]) for k in (2, 3))
+    return pa.record_batch([*columns, pa.array(start), pa.array(end - 1 + length)], ["doc", "version", "start", "end"])
+
+
+def _compared(keyed: DataFrame, length: int, gram: int, many: int) -> tuple[DataFrame, DataFrame]:
+    """Passages that repeat as whole runs, and by ``rank`` what has to be compared window by window.
+
+    No ``rank`` has more than about ``many`` rows, or one for each slice of text if that is more.
+    """
+    ranks = keyed.select("text").mapInArrow(_ranks(length, gram), "rank long")
+    seen = sieve(ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"))
+    runs = keyed.mapInArrow(
+        _candidates(length, gram, seen),
+        "key long, rank long, doc long, version long, first long, count long, twice boolean, known boolean, sent boolean",
+    )
+    equal = stored(
+        runs.repartition("key").sortWithinPartitions("key").mapInArrow(
+            by_group(partial(_equal_runs, length=length)), f"{SPAN}, place long, rank long, twice boolean"
+        ),
+        "repeated-runs",
+    )
+    kinds = equal.where("place is not null")
+    unlike = (
+        kinds.groupBy("rank").agg(F.count("*").alias("n"), F.min("end").alias("least"), F.max("twice").alias("twice"))
+        .where("twice or (n > 1 and least = 0)")
+    )
+    wanted = sieve(kinds.select("rank", "place").mapInArrow(_places_in(sieve(unlike.select("rank"))), "place long"))
+    often = sieve(unlike.where(F.col("n") > many).select("rank"))
+    again = keyed.mapInArrow(
+        _again(length, gram, wanted, often),
+        "rank long, doc long, version long, first long, count long, known boolean, bytes binary",
     )
+    return equal.where("end > 0").select("doc", "version", "start", "end"), again
 
 
 def _without(text: int, spans: int, as_bytes: bool):
@@ -253,9 +331,12 @@ def _bounds(lists: pa.ListArray) -> np.ndarray:
 
 
 COUNTS = ("n_bytes", "n_removed", "n_spans")
+SPAN = "doc long, version long, start long, end long"
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_bytes: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_bytes: bool = False, many: int = MANY
+) -> DataFrame:
     """``docs`` with all passages removed from ``text`` that stand anywhere else too, and what that took.
 
     ``docs`` has ``doc_id`` and ``text``; other columns pass through, except
@@ -267,30 +348,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_b
 
     A null text counts as empty and becomes empty.  Texts under ``length``
     bytes stay as they are.  Repeated rows are copies of each other, so both
-    lose what they share; ``doc_id`` may be null.
+    lose what they share; ``doc_id`` may be null.  ``many`` bounds the runs
+    that one call compares and does not change the result.
     """
     docs = docs.drop(*COUNTS)
     spark = docs.sparkSession
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc"), F.hash("text").cast("long").alias("version"), "text")
     keyed = keyed.where(F.octet_length("text") >= length)
-    ranks = keyed.select("text").mapInArrow(_ranks(length, gram), "rank long")
-    seen = sieve(ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"))
-    runs = keyed.mapInArrow(
-        _candidates(length, gram, seen),
-        "rank long, whole long, doc long, version long, first long, count long, twice boolean, known boolean",
-    )
-    span = "doc long, version long, start long, end long"
-    sorted_out = stored(
-        runs.repartition("rank").sortWithinPartitions("rank").mapInArrow(by_group(partial(_sorted_out, length=length)), f"{span}, place long"),
-        "repeated-runs",
-    )
-    wanted = sieve(sorted_out.where("place is not null").select("place"))
-    again = keyed.mapInArrow(
-        _again(length, gram, wanted), "rank long, doc long, version long, first long, count long, bytes binary"
-    )
-    parts = again.repartition("rank").sortWithinPartitions("rank").mapInArrow(by_group(partial(_covered, length=length)), span)
+    equal, again = _compared(keyed, length, gram, many)
+    parts = again.repartition("rank").sortWithinPartitions("rank").mapInArrow(by_group(partial(_covered, length=length)), SPAN)
     spans = (
-        sorted_out.where("end > 0").drop("place").unionAll(parts)
+        equal.unionAll(parts)
         .groupBy("doc", "version")
         .agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )

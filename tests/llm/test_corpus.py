@@ -19,7 +19,7 @@ from ledgermatch.llm.hamming import nearest_codes, sign_codes
 from ledgermatch.llm.lines import LineLimits, line_verdicts, without_common_lines
 from ledgermatch.llm.mixing import mix_sources, mixed_copies
 from ledgermatch.llm.packing import pack_documents, packed
-from ledgermatch.llm.repeats import remove_repeats
+from ledgermatch.llm.repeats import GRAM, LENGTH, MANY, _compared, remove_repeats
 from ledgermatch.llm.rollup import commit_changes, count_tokens, token_totals
 from ledgermatch.llm.similar import one_of_each, similar_groups
 from ledgermatch.llm.tokenfiles import decoded, encoded, read_tokens, write_tokens
@@ -67,7 +67,8 @@ def ordered(rows):
     return sorted((tuple(r) for r in rows), key=lambda r: tuple(map(str, r)))
 
 
-def test_repeated_passages_equal_brute_force(docs, rows, nothing):
+@pytest.mark.parametrize("many", [MANY, 1])
+def test_repeated_passages_equal_brute_force(docs, rows, nothing, many):
     counts, texts = Counter(), [(r[1] or "").encode() for r in rows]
     for b in texts:
         counts.update(b[i : i + 200] for i in range(len(b) - 199))
@@ -79,11 +80,22 @@ def test_repeated_passages_equal_brute_force(docs, rows, nothing):
                 gone[i : i + 200] = b"\1" * 200
         left = bytes(x for x, y in zip(b, gone) if not y)
         expected.append((row[0], len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest()))
-    got = remove_repeats(docs, as_bytes=True).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256))
+    got = remove_repeats(docs, as_bytes=True, many=many).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256))
     assert ordered(got.collect()) == ordered(expected)
     assert remove_repeats(nothing).count() == 0
 
 
+def test_runs_around_a_shared_passage_are_not_gathered(spark):
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(260)
+    rows = [(k, 0, text(300) + passage + text(300)) for k in range(300)]  # made up
+    keyed = spark.createDataFrame(rows, "doc long, version long, text string").repartition(4)
+    largest = lambda many: _compared(keyed, LENGTH, GRAM, many)[1].groupBy("rank").count().agg(F.max("count")).first()[0]
+    assert largest(MANY) == 300
+    assert largest(20) <= 20
+
+
 def shingle_set(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
