@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.hamming import nearest_codes, sign_codes
+from ledgermatch.llm.licenses import license_report
 from ledgermatch.llm.lines import line_verdicts
 from ledgermatch.llm.mixing import mixed_copies
 from ledgermatch.llm.packing import pack_documents
+from ledgermatch.llm.ranked import ranked_search
 from ledgermatch.llm.repeats import remove_repeats
 from ledgermatch.llm.similar import similar_groups
 from ledgermatch.llm.tokenfiles import read_tokens, write_tokens
@@ -94,3 +96,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixed_copies(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).cast("long").alias("taken")
     )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license names and notices each document holds, and where the names stand."""
+    return license_report(table(spark, folder, "documents")).withColumnsRenamed({"n_named": "n_base", "named": "base_labels"})
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
