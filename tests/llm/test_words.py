@@ -101,8 +101,8 @@ def test_license_notices_need_their_key_phrase(spark):
     assert labels[5][0] == "bsd" and 0.6 <= labels[5][1] < 1
     assert labels[6] == labels[7] == labels[8] == ("", 0.0)
     own = (Notice("house", "for internal use only", "internal use"),)
-    texts = spark.createDataFrame([(1, "strictly internal use only"), (2, "use internal only")], "doc_id int, text string")
-    assert [r.labels for r in license_report(texts, own).orderBy("doc_id").collect()] == ["house", ""]
+    texts = spark.createDataFrame([(1, "strictly internal use only"), (2, "use internal only"), (3, "for us")], "doc_id int, text string")
+    assert [r.labels for r in license_report(texts, own).orderBy("doc_id").collect()] == ["house", "", ""]
     assert license_report(docs.limit(0)).collect() == []
 
 
