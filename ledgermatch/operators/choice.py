@@ -15,6 +15,8 @@ the sorted effective dates).  Blocks are therefore cut into independent
   serial choice is a zip: the k-th internal by id takes the k-th external by id.
   This runs as two distributed rank computations and an equi-join.
 * any other cell goes through ``serial_choice`` in a grouped pandas function.
+* a cell of that kind too large for one task is cut into slices by id on both
+  sides, which meet in rounds (``choose_in_slices``).
 
 Ranks are computed in two levels so that one hot cell is never sorted by a
 single task: rows are bucketed by a fixed-length prefix of their id (prefix
@@ -24,7 +26,10 @@ is the offset plus the row number inside the bucket.
 
 from __future__ import annotations
 
+import heapq
 import sys
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +38,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgermatch.session import written
+
 # The grouped function is shipped by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -68,7 +75,7 @@ CHOICE_SCHEMA = T.StructType(
 
 
 class _MinTree:
-    """Minimum over index ranges with point removal (an iterative segment tree)."""
+    """Minimum over index ranges of values that can be changed (an iterative segment tree)."""
 
     def __init__(self, values: np.ndarray):
         n = len(values)
@@ -99,9 +106,9 @@ class _MinTree:
             hi //= 2
         return int(best)
 
-    def remove(self, pos: int) -> None:
+    def put(self, pos: int, value: int) -> None:
         i = pos + self.size
-        self.tree[i] = _NONE
+        self.tree[i] = value
         i //= 2
         while i:
             self.tree[i] = min(self.tree[2 * i], self.tree[2 * i + 1])
@@ -111,61 +118,152 @@ class _MinTree:
 _NONE = np.iinfo(np.int64).max
 
 
-def _range_choice(int_lo: np.ndarray, int_hi: np.ndarray, order_rank: np.ndarray):
-    """Serial choice when each internal's candidates are one index range of the externals.
+class _InRange:
+    """Externals laid out in order of a value; an internal may take those whose value is near its own.
 
-    Externals are laid out in an order (by quantity or by day) in which every
-    internal's candidates form ``[int_lo[k], int_hi[k])``; ``order_rank`` is the
-    id rank of the external at each position.  Internals arrive in id order.
-    Returns the chosen id rank (or -1) per internal.
+    Externals are known by their rank in id order, here and below.
     """
-    tree = _MinTree(order_rank)
-    position_of = np.empty(len(order_rank), dtype=np.int64)
-    position_of[order_rank] = np.arange(len(order_rank))
-    chosen = np.full(len(int_lo), -1, dtype=np.int64)
-    for k in range(len(int_lo)):
-        if int_lo[k] >= int_hi[k]:
-            continue
-        best = tree.query(int(int_lo[k]), int(int_hi[k]))
-        if best != _NONE:
-            chosen[k] = best
-            tree.remove(int(position_of[best]))
-    return chosen
 
+    def __init__(self, ranks: np.ndarray, values: np.ndarray, free: np.ndarray, asked: np.ndarray, reach: int):
+        order = np.argsort(values, kind="stable")
+        sorted_values = values[order]
+        self.lo = np.searchsorted(sorted_values, asked - reach, side="left")
+        self.hi = np.searchsorted(sorted_values, asked + reach, side="right")
+        self.position = dict(zip(ranks[order].tolist(), range(len(ranks))))
+        self.tree = _MinTree(np.where(free[ranks[order]], ranks[order], _NONE))
+
+    def count(self, k: int) -> int:
+        return int(self.hi[k] - self.lo[k])
+
+    def allows(self, k: int, rank: int) -> bool:
+        return rank in self.position and self.lo[k] <= self.position[rank] < self.hi[k]
 
-def _group_choice(int_group: np.ndarray, ext_group: np.ndarray, wildcard_int: np.ndarray, wildcard_ext: np.ndarray):
-    """Serial choice when an internal may take any external except those of its own group.
+    def smallest(self, k: int) -> int:
+        return self.tree.query(int(self.lo[k]), int(self.hi[k]))
 
-    Groups are trade days (date differs) or institution keys (institution
-    differs); a wildcard row (null key) is compatible with every group.  Each
-    group hands out its externals in id order, so a heap of group heads finds
-    the smallest allowed free external in O(log groups).  Externals are given
-    in id order; returns the chosen id rank (or -1) per internal.
+    def remove(self, rank: int) -> None:
+        self.tree.put(self.position[rank], _NONE)
+
+    def restore(self, rank: int) -> None:
+        self.tree.put(self.position[rank], rank)
+
+
+class _OtherGroup:
+    """Externals in groups (trade days, institutions); an internal may take any but those of its own group.
+
+    A missing group differs from every other.  Each group offers its free
+    externals in id order through one entry of a heap.
     """
-    import heapq
-
-    queues: dict = {}
-    for rank, g in enumerate(ext_group):
-        key = ("*",) if wildcard_ext[rank] else ("g", g)
-        queues.setdefault(key, []).append(rank)
-    heads = {key: 0 for key in queues}
-    heap = [(ranks[0], key) for key, ranks in queues.items()]
-    heapq.heapify(heap)
-    chosen = np.full(len(int_group), -1, dtype=np.int64)
-    for k in range(len(int_group)):
-        own = None if wildcard_int[k] else ("g", int_group[k])
+
+    def __init__(self, ranks: np.ndarray, groups: list, free: np.ndarray, asked: list):
+        self.asked = asked
+        self.group = dict(zip(ranks.tolist(), groups))
+        self.free = {rank for rank in self.group if free[rank]}
+        self.sizes = Counter(g for g in groups if g is not None)
+        queues: dict = {}
+        for rank, group in self.group.items():
+            queues.setdefault(group, []).append(rank)
+        self.queues = {group: iter(queue) for group, queue in queues.items()}
+        self.heap: list[int] = []
+        for group in queues:
+            self._offer_next(group)
+
+    def _offer_next(self, group) -> None:
+        rank = next((r for r in self.queues[group] if r in self.free), None)
+        if rank is not None:
+            heapq.heappush(self.heap, rank)
+
+    def count(self, k: int) -> int:
+        return len(self.group) - self.sizes.get(self.asked[k], 0)
+
+    def allows(self, k: int, rank: int) -> bool:
+        return rank in self.group and (self.asked[k] is None or self.group[rank] != self.asked[k])
+
+    def smallest(self, k: int) -> int:
         held = []
-        while heap and heap[0][1] == own:
-            held.append(heapq.heappop(heap))
-        if heap:
-            rank, key = heapq.heappop(heap)
-            chosen[k] = rank
-            heads[key] += 1
-            if heads[key] < len(queues[key]):
-                heapq.heappush(heap, (queues[key][heads[key]], key))
-        for item in held:
-            heapq.heappush(heap, item)
-    return chosen
+        while self.heap:
+            rank = self.heap[0]
+            if rank not in self.free:
+                heapq.heappop(self.heap)
+                self._offer_next(self.group[rank])
+            elif not self.allows(k, rank):
+                held.append(heapq.heappop(self.heap))
+            else:
+                break
+        best = self.heap[0] if self.heap else _NONE
+        for rank in held:
+            heapq.heappush(self.heap, rank)
+        return best
+
+    def remove(self, rank: int) -> None:
+        self.free.discard(rank)
+
+    def restore(self, rank: int) -> None:
+        self.free.add(rank)
+        heapq.heappush(self.heap, rank)
+
+
+def _groups(values: np.ndarray) -> list:
+    return [None if v is None or v != v else v for v in values]
+
+
+def _choose(
+    internals: dict[str, np.ndarray], externals: dict[str, np.ndarray], tolerance: int, window_days: int | None, residual: str | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each internal the rank of the external it takes (-1 for none) and its number of candidates.
+
+    Without a window or a residual the candidates are a range of the externals
+    in order of quantity.  Otherwise externals are kept by exact quantity,
+    each with a structure over days or groups; quantities are whole millionths,
+    so the number of them within the tolerance has a fixed bound.  Rows marked
+    ``taken`` count as candidates but take no part in the choice.
+    """
+    n, m = len(internals["id"]), len(externals["id"])
+    iq = np.asarray(internals["q"], dtype=np.int64)
+    eq = np.asarray(externals["q"], dtype=np.int64)
+    free = ~np.asarray(externals.get("taken", np.zeros(m, dtype=bool)), dtype=bool)
+    waiting = ~np.asarray(internals.get("taken", np.zeros(n, dtype=bool)), dtype=bool)
+    both = window_days is not None and residual is not None
+    if window_days is None and residual is None:
+        parts, part_of = [_InRange(np.arange(m), eq, free, iq, tolerance)], np.zeros(m, dtype=np.int64)
+        lo, hi = np.zeros(n, dtype=np.int64), np.ones(n, dtype=np.int64)
+    else:
+        days = [np.asarray(side["d"], dtype=np.int64) for side in (internals, externals) if window_days is not None]
+        # One part for each quantity, or for each quantity and day if days matter besides groups.
+        values, part_of = np.unique(np.stack((eq, days[1] if both else 0 * eq), 1), axis=0, return_inverse=True)
+        lo = np.searchsorted(values[:, 0], iq - tolerance, side="left")
+        hi = np.searchsorted(values[:, 0], iq + tolerance, side="right")
+        members = np.split(np.argsort(part_of, kind="stable"), np.cumsum(np.bincount(part_of))[:-1])
+        if residual is None:
+            parts = [_InRange(ranks, days[1][ranks], free, days[0], window_days) for ranks in members]
+        else:
+            asked, groups = (_groups(side["td" if residual == "date_diff" else "key"]) for side in (internals, externals))
+            parts = [_OtherGroup(ranks, [groups[r] for r in ranks], free, asked) for ranks in members]
+    barred = internals.get("barred", [None] * n)
+    rank_of = {e: r for r, e in enumerate(externals["id"])} if any(b is not None for b in barred) else {}
+    chosen = np.full(n, -1, dtype=np.int64)
+    counts = np.zeros(n, dtype=np.int64)
+    for k in range(n):
+        near = range(lo[k], hi[k])
+        if both:
+            near = [j for j in near if abs(values[j, 1] - days[0][k]) <= window_days]
+        counts[k] = sum(parts[j].count(k) for j in near)
+        hidden = [rank_of[e] for e in (barred[k] if barred[k] is not None else ()) if e in rank_of]
+        hidden = [r for r in hidden if part_of[r] in near and parts[part_of[r]].allows(k, r)]
+        counts[k] -= len(hidden)
+        if not counts[k] or not waiting[k]:
+            continue
+        hidden = [r for r in hidden if free[r]]
+        for r in hidden:
+            parts[part_of[r]].remove(r)
+        best = min(parts[j].smallest(k) for j in near)
+        if best != _NONE:
+            chosen[k] = best
+            free[best] = False
+            parts[part_of[best]].remove(best)
+        for r in hidden:
+            parts[part_of[r]].restore(r)
+    return chosen, counts
 
 
 def serial_choice(
@@ -180,98 +278,17 @@ def serial_choice(
     Each side is a dict of arrays: ``id`` and ``q`` (quantity in millionths,
     relative to the cell); ``d`` (effective day) when a window applies; ``key``
     for the institution-differs residual and ``td`` (trade day) for the
-    date-differs residual.  Returns, for every internal that has a candidate,
-    its id, its chosen external (None when all its candidates were taken) and
-    its number of candidates.
-
-    The candidate sets have one of three shapes, each resolved in
-    O((n + m) log m): an index range of the externals sorted by quantity (band
-    only) or by day (window inside a quantity-complete cell), or "all but my
-    own group" (partial passes inside a quantity-complete cell).  Any other
-    cell falls back to testing every pair.
+    date-differs residual.  ``barred`` may list, for an internal, the externals
+    it must not take.  Returns, for every internal that has a candidate, its
+    id, its chosen external (None when all its candidates were taken) and its
+    number of candidates.
     """
-    n, m = len(internals["id"]), len(externals["id"])
-    if n == 0 or m == 0:
+    if not len(internals["id"]) or not len(externals["id"]):
         return [], [], []
-    iq = np.asarray(internals["q"], dtype=np.int64)
-    eq = np.asarray(externals["q"], dtype=np.int64)
-    q_complete = max(iq.max(), eq.max()) - min(iq.min(), eq.min()) <= tolerance
-    ranks = np.arange(m, dtype=np.int64)
-    if residual is None and window_days is None:
-        order = np.argsort(eq, kind="stable")
-        sorted_q = eq[order]
-        lo = np.searchsorted(sorted_q, iq - tolerance, side="left")
-        hi = np.searchsorted(sorted_q, iq + tolerance, side="right")
-        chosen, counts = _range_choice(lo, hi, ranks[order]), hi - lo
-    elif residual is None and q_complete:
-        ed = np.asarray(externals["d"], dtype=np.int64)
-        idd = np.asarray(internals["d"], dtype=np.int64)
-        order = np.argsort(ed, kind="stable")
-        sorted_d = ed[order]
-        lo = np.searchsorted(sorted_d, idd - window_days, side="left")
-        hi = np.searchsorted(sorted_d, idd + window_days, side="right")
-        chosen, counts = _range_choice(lo, hi, ranks[order]), hi - lo
-    elif residual is not None and window_days is None and q_complete:
-        if residual == "date_diff":
-            igroup = np.asarray(internals["td"], dtype=np.int64)
-            egroup = np.asarray(externals["td"], dtype=np.int64)
-            wild_i = np.zeros(n, dtype=bool)
-            wild_e = np.zeros(m, dtype=bool)
-        else:
-            igroup = np.asarray(internals["key"], dtype=object)
-            egroup = np.asarray(externals["key"], dtype=object)
-            wild_i = np.array([k is None or k != k for k in igroup], dtype=bool)
-            wild_e = np.array([k is None or k != k for k in egroup], dtype=bool)
-        chosen = _group_choice(igroup, egroup, wild_i, wild_e)
-        same = {}
-        for g, w in zip(egroup, wild_e):
-            if not w:
-                same[g] = same.get(g, 0) + 1
-        counts = np.array([m if wild_i[k] else m - same.get(igroup[k], 0) for k in range(n)], dtype=np.int64)
-    else:
-        return _pairwise_choice(internals, externals, tolerance, window_days, residual)
-    out_int, out_ext, out_n = [], [], []
-    for k in range(n):
-        if counts[k] == 0:
-            continue
-        out_int.append(internals["id"][k])
-        out_ext.append(externals["id"][chosen[k]] if chosen[k] >= 0 else None)
-        out_n.append(int(counts[k]))
-    return out_int, out_ext, out_n
-
-
-def _pairwise_choice(internals, externals, tolerance, window_days, residual):
-    """Serial choice by testing every internal against every external (the general case)."""
-    ext_ids = externals["id"]
-    eq = externals["q"]
-    free = np.ones(len(ext_ids), dtype=bool)
-    if residual == "institution_diff":
-        ekey = externals["key"]
-        ekey_set = np.array([k is not None and k == k for k in ekey], dtype=bool)
-    out_int, out_ext, out_n = [], [], []
-    for k in range(len(internals["id"])):
-        ok = np.abs(eq - internals["q"][k]) <= tolerance
-        if window_days is not None:
-            ok &= np.abs(externals["d"] - internals["d"][k]) <= window_days
-        if residual == "institution_diff":
-            key = internals["key"][k]
-            if key is not None and key == key:
-                ok &= ~(ekey_set & (ekey == key))
-        elif residual == "date_diff":
-            ok &= externals["td"] != internals["td"][k]
-        n = int(ok.sum())
-        if n == 0:
-            continue
-        avail = ok & free
-        chosen = None
-        if avail.any():
-            j = int(np.argmax(avail))
-            free[j] = False
-            chosen = ext_ids[j]
-        out_int.append(internals["id"][k])
-        out_ext.append(chosen)
-        out_n.append(n)
-    return out_int, out_ext, out_n
+    chosen, counts = _choose(internals, externals, tolerance, window_days, residual)
+    some = np.flatnonzero(counts)
+    taken = [externals["id"][r] if r >= 0 else None for r in chosen[some]]
+    return [internals["id"][k] for k in some], taken, counts[some].tolist()
 
 
 def _choice_frame(internal_ids: list, external_ids: list, n_candidates: list) -> pd.DataFrame:
@@ -318,6 +335,12 @@ def _choose_sorted(pdf: pd.DataFrame, fields: list[str], tolerance: int, window_
     return _choice_frame(out_int, out_ext, out_n)
 
 
+def _choice_fields(cells: DataFrame, window_days: int | None, residual: str | None) -> list[str]:
+    """The columns that a choice under these rules reads."""
+    extra = {"d": window_days is not None, "key": residual == "institution_diff", "td": residual == "date_diff"}
+    return ["id", "q", *[name for name, used in extra.items() if used], *[c for c in cells.columns if c == "barred"]]
+
+
 def choose_in_cells(
     cells: DataFrame,
     cell_keys: list[str],
@@ -332,13 +355,7 @@ def choose_in_cells(
     carries a cell that straddles two batches over to the next one.  Only the
     needed columns are sent to Python.
     """
-    fields = ["id", "q"]
-    if window_days is not None:
-        fields.append("d")
-    if residual == "institution_diff":
-        fields.append("key")
-    if residual == "date_diff":
-        fields.append("td")
+    fields = _choice_fields(cells, window_days, residual)
     prepared = sorted_cells(cells, cell_keys, ["complete", *fields], ["s", "id"])
     return prepared.mapInPandas(
         cell_batches(lambda pdf: _choose_sorted(pdf, fields, tolerance, window_days, residual)), schema=CHOICE_SCHEMA
@@ -394,3 +411,67 @@ def zip_complete(cells: DataFrame, cell_keys: list[str]) -> DataFrame:
     return internals.join(externals, [*cell_keys, "rank"], "left").select(
         "internal_id", "external_id", F.col("n_candidates").cast("long")
     )
+
+
+def _meet(pdf: pd.DataFrame, fields: list[str], tolerance: int, window_days, residual) -> pd.DataFrame:
+    """Let the internals of each meeting choose among its externals; returns all rows with what became of them."""
+    pdf = pdf.reset_index(drop=True)
+    meeting, side = pdf["cell"].to_numpy(), pdf["s"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, meeting[1:] != meeting[:-1]])
+    cols = {f: pdf[f].to_numpy() for f in [*fields, "taken"]}
+    taken, partner, counts = pdf["taken"].to_numpy(copy=True), pdf["partner"].to_numpy(dtype=object, copy=True), pdf["n_candidates"].to_numpy(copy=True)
+    for a, b in zip(starts, np.r_[starts[1:], len(pdf)]):
+        split = a + int(np.searchsorted(side[a:b], 1))
+        if split in (a, b):
+            continue
+        sides = [{f: values[lo:hi] for f, values in cols.items()} for lo, hi in ((a, split), (split, b))]
+        chosen, found = _choose(*sides, tolerance, window_days, residual)
+        counts[a:split] += found
+        got = np.flatnonzero(chosen >= 0)
+        partner[a + got] = cols["id"][split + chosen[got]]
+        taken[a + got] = taken[split + chosen[got]] = True
+    return pdf.drop(columns="cell").assign(taken=taken, partner=partner, n_candidates=counts)
+
+
+def choose_in_slices(
+    cells: DataFrame, cell_keys: list[str], tolerance: int, window_days: int | None, residual: str | None, slice_rows: int
+) -> DataFrame:
+    """Serial choice in cells too large for one task, with the result of ``choose_in_cells``.
+
+    Both sides of a cell are cut into slices of ``slice_rows`` by id.  In round
+    t the a-th slice of internals meets the (t - a)-th slice of externals, all
+    such meetings at once; what is still open moves on to the next slice.  So
+    an internal tries externals in id order, and an external meets internals in
+    id order, which is all that serial choice asks for.  No task holds more
+    than two slices, and a cell with I and E of them takes I + E - 1 rounds.
+    """
+    spark = cells.sparkSession
+    fields = _choice_fields(cells, window_days, residual)
+    cell = F.concat_ws("\u001f", *[F.col(c).cast("string") for c in cell_keys]).alias("block")
+    ranked = rank_by_id(cells.select(cell, "s", "n_int", "n_ext", *fields), ["block", "s"], "id")
+    others = F.ceil(F.when(F.col("s") == 0, F.col("n_ext")).otherwise(F.col("n_int")) / slice_rows)
+    rows = ranked.select(
+        "block",
+        "s",
+        *fields,
+        F.floor((F.col("rank") - 1) / slice_rows).cast("int").alias("slice"),
+        others.cast("int").alias("others"),
+        F.lit(False).alias("taken"),
+        F.lit(None).cast("string").alias("partner"),
+        F.lit(0).cast("long").alias("n_candidates"),
+    )
+    rows = written(rows, "cell-slices")
+    rounds = rows.agg(F.max(F.col("slice") + F.col("others"))).first()[0] or 0
+    meeting = cell_batches(lambda pdf: _meet(pdf, fields, tolerance, window_days, residual))
+    current, finished = rows.limit(0), []
+    for number in range(rounds):
+        present = current.where(F.col("slice") + F.col("others") > number).unionByName(rows.where(F.col("slice") == number))
+        other = F.when(F.col("s") == 0, number - F.col("slice")).otherwise(F.col("slice"))
+        together = present.withColumn("cell", F.concat_ws("\u001f", "block", other.cast("string")))
+        together = together.repartition("cell").sortWithinPartitions("cell", "s", "id")
+        current = written(together.mapInPandas(meeting, rows.schema), "cell-slices")
+        finished.append(current.where((F.col("s") == 0) & (F.col("slice") + F.col("others") == number + 1)))
+    if not finished:
+        return spark.createDataFrame([], CHOICE_SCHEMA)
+    outcome = reduce(DataFrame.unionAll, finished).where(F.col("n_candidates") > 0)
+    return outcome.select(F.col("id").alias("internal_id"), F.col("partner").alias("external_id"), "n_candidates")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.ids import match_id
-from ledgermatch.operators.choice import LARGE_CELL_ROWS, choose_in_cells, zip_complete
+from ledgermatch.operators.choice import LARGE_CELL_ROWS, choose_in_cells, choose_in_slices, zip_complete
 from ledgermatch.schema import (
     AUTO_MATCHED,
     DATE_DIFF,
@@ -76,6 +76,8 @@ PASS_6 = PassSpec(
 )
 PASS_7 = PassSpec(7, TRADE_TYPES, None, TRANSFER_BLOCK, False, False, "date_diff", PARTIAL, DATE_DIFF)
 PAIRING_PASSES = {p.number: p for p in (PASS_1, PASS_2, PASS_3, PASS_4, PASS_6, PASS_7)}
+#: Column of a pool that lists, per internal row, the externals it must not be paired with.
+BARRED = "barred"
 TRADE_CHAIN = (1, 2, 6, 7)
 TRANSFER_CHAIN = (3, 4)
 SPLIT_PASS = 5
@@ -135,9 +137,24 @@ def _pass_rows(pool: DataFrame, spec: PassSpec) -> DataFrame:
         F.col("eff_day").alias("d"),
         F.col("institution_key").alias("key"),
         F.datediff(F.col("trade_date"), F.lit("1970-01-01").cast("date")).alias("td"),
+        *[c for c in pool.columns if c == BARRED],
     )
 
 
+def without_barred(pool: DataFrame, barred: DataFrame | None) -> DataFrame:
+    """The pool with a list, per internal row, of the externals it must not be paired with.
+
+    ``barred`` holds (internal_id, external_id) of pairs that people took
+    apart; both rows stay free for any other partner.
+    """
+    if barred is None:
+        return pool
+    lists = barred.where(F.col("internal_id").isNotNull() & F.col("external_id").isNotNull()).groupBy(
+        F.col("internal_id").alias("transaction_id")
+    ).agg(F.collect_set("external_id").alias(BARRED))
+    return pool.drop(BARRED).join(lists, "transaction_id", "left")
+
+
 def _label_cells(rows: DataFrame, keys: list[str], order_col: str, gap, label: str, extra_aggs: list) -> DataFrame:
     """Cut each ``keys`` group into runs of ``order_col`` separated by steps wider than ``gap``.
 
@@ -180,16 +197,19 @@ def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) ->
     rows = _pass_rows(pool, spec)
     tol = F.lit(rules.quantity_tolerance)
     block = list(spec.block)
+    # A pair that is ruled out makes its cell incomplete.
+    barred = [("_barred", F.max(F.col(BARRED).isNotNull()))] if BARRED in rows.columns else []
+    unbarred = ~F.col("_barred") if barred else F.lit(True)
     if not spec.windowed:
         values = _label_cells(
-            rows, block, "quantity", tol, "_qcell", [("_qmin", F.min("quantity")), ("_qmax", F.max("quantity"))]
+            rows, block, "quantity", tol, "_qcell", [("_qmin", F.min("quantity")), ("_qmax", F.max("quantity")), *barred]
         )
         cell = [*block, "_qcell"]
         values = values.where((F.col("n_int") > 0) & (F.col("n_ext") > 0))
-        complete = (F.col("_qmax") - F.col("_qmin")) <= tol
+        complete = ((F.col("_qmax") - F.col("_qmin")) <= tol) & unbarred
         if spec.residual is not None:
             complete = F.lit(False)
-        values = cut_lineage(values.withColumn("complete", complete).drop("_qmax"))
+        values = cut_lineage(values.withColumn("complete", complete).drop("_qmax", "_barred"))
         cells = rows.join(values, [*block, "quantity"])
     else:
         qruns = _label_cells(rows, block, "quantity", tol, "_qcell", [])
@@ -208,12 +228,13 @@ def pass_cells(pool: DataFrame, spec: PassSpec, rules: Rules = DEFAULT_RULES) ->
                 ("_qmax", F.max("quantity")),
                 ("_dmin", F.min("d")),
                 ("_dmax", F.max("d")),
+                *barred,
             ],
         )
         cell = [*qcell, "_dcell"]
         values = values.where((F.col("n_int") > 0) & (F.col("n_ext") > 0))
-        complete = ((F.col("_qmax") - F.col("_qmin")) <= tol) & ((F.col("_dmax") - F.col("_dmin")) <= window)
-        values = cut_lineage(values.withColumn("complete", complete).drop("_qmax", "_dmin", "_dmax"))
+        complete = ((F.col("_qmax") - F.col("_qmin")) <= tol) & ((F.col("_dmax") - F.col("_dmin")) <= window) & unbarred
+        values = cut_lineage(values.withColumn("complete", complete).drop("_qmax", "_dmin", "_dmax", "_barred"))
         cells = rows.join(values, [*qcell, "d"])
     cells = cells.withColumn("q", ((F.col("quantity") - F.col("_qmin")) * F.lit(1_000_000)).cast("long"))
     return cells, cell, values
@@ -225,20 +246,26 @@ def pair_outcome(
     """Serial-choice outcome of one pass: (internal_id, external_id, n_candidates).
 
     One row per internal that has at least one candidate; external_id is the
-    chosen partner or null when all its candidates were taken.  Large complete
-    cells are zipped by distributed ranks; every other cell is resolved by the
-    sorted per-partition choice function.
+    chosen partner or null when all its candidates were taken.  Cells of up to
+    ``large_cell_rows`` rows are resolved many to a task; larger ones are zipped
+    by distributed ranks if complete, and otherwise resolved in slices.
     """
     cells, cell, values = pass_cells(pool, spec, rules)
-    large = F.col("complete") & ((F.col("n_int") + F.col("n_ext")) > large_cell_rows)
+    large = (F.col("n_int") + F.col("n_ext")) > large_cell_rows
     window = rules.settlement_window_days if spec.windowed else None
-    # The small per-value table tells whether any complete cell is too large for one call.
-    if values.where(large).limit(1).count() == 0:
-        return choose_in_cells(cells, cell, rules.tolerance_micros, window, spec.residual)
-    # Both branches read the cells; materialise them once instead of labelling twice.
+    how = (cell, rules.tolerance_micros, window, spec.residual)
+    # The small per-value table tells whether any cell is too large for one call.
+    kinds = {row["complete"] for row in values.where(large).select("complete").distinct().collect()}
+    if not kinds:
+        return choose_in_cells(cells, *how)
+    # All branches read the cells; materialise them once instead of labelling twice.
     cells = cut_lineage(cells)
-    chosen = choose_in_cells(cells.where(~large), cell, rules.tolerance_micros, window, spec.residual)
-    return zip_complete(cells.where(large), cell).unionByName(chosen)
+    outcome = choose_in_cells(cells.where(~large), *how)
+    if True in kinds:
+        outcome = outcome.unionByName(zip_complete(cells.where(large & F.col("complete")), cell))
+    if False in kinds:
+        outcome = outcome.unionByName(choose_in_slices(cells.where(large & ~F.col("complete")), *how, max(large_cell_rows // 2, 1)))
+    return outcome
 
 
 def split_flags(pool: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -267,6 +294,15 @@ def split_flags(pool: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "_bucket", F.explode(F.array(*[F.floor(F.col("_de") / width) + k for k in (-1, 0, 1)]))
     )
     near = internals.join(ext_days, [*keys, "_bucket"]).where(F.abs(F.col("_di") - F.col("_de")) <= window)
+    near = near.select("internal_id", "_n")
+    if BARRED in pool.columns:
+        # Externals that a row must not be paired with do not count for it.
+        apart = rows.where(F.col(BARRED).isNotNull()).select(
+            *keys, F.col("transaction_id").alias("internal_id"), F.col("eff_day").alias("_di"), F.explode(BARRED).alias("_external")
+        )
+        others = rows.where(F.col("side") == EXTERNAL).select(*keys, F.col("transaction_id").alias("_external"), F.col("eff_day").alias("_de"))
+        apart = apart.join(others, [*keys, "_external"]).where(F.abs(F.col("_di") - F.col("_de")) <= window)
+        near = near.unionAll(apart.select("internal_id", F.lit(-1).cast("long")))
     counts = near.groupBy("internal_id").agg(F.sum("_n").cast("long").alias("n_candidates"))
     return counts.where(F.col("n_candidates") >= 2)
 
@@ -360,15 +396,18 @@ def run_passes(
     run_ts: datetime | None = None,
     passes: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7),
     large_cell_rows: int = LARGE_CELL_ROWS,
+    barred: DataFrame | None = None,
 ) -> MatchingRun:
     """Run the passes over ``pool`` (a ``matching_view`` of the unmatched rows).
 
+    ``barred`` lists pairs (internal_id, external_id) that no pass may choose.
+
     Each pass outcome is checkpointed, and the next pass of its chain sees the
     pool minus the ids it used.  Nothing is written to the match table here;
     ``MatchingRun.matches()`` gives all new rows for one append.
     """
     run_ts = run_ts or datetime.now().replace(microsecond=0)
-    pool = cut_lineage(pool)
+    pool = cut_lineage(without_barred(pool, barred))
 
     def run_chain(chain: tuple[int, ...]) -> dict[int, PassResult]:
         done: dict[int, PassResult] = {}

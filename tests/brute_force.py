@@ -82,7 +82,7 @@ def candidates(pool, number):
     return out
 
 
-def split_counts(pool):
+def split_counts(pool, apart=frozenset()):
     ints = [r for r in pool if r["side"] == "internal" and r["transaction_type"] in TRANSFER]
     exts = [r for r in pool if r["side"] == "external" and r["transaction_type"] in TRANSFER]
     by_key = defaultdict(list)
@@ -100,31 +100,31 @@ def split_counts(pool):
         for e in by_key.get((i["isin"], i["institution_key"], i["transaction_type"]), []):
             if eff(e) is None or sign(e["quantity"]) != sign(i["quantity"]):
                 continue
-            if abs((eff(i) - eff(e)).days) <= 30:
+            if abs((eff(i) - eff(e)).days) <= 30 and (i["transaction_id"], e["transaction_id"]) not in apart:
                 n += 1
         if n >= 2:
             out[i["transaction_id"]] = n
     return out
 
 
-def full_run(pool):
-    """Pass number -> list of (internal_id, external_id or None)."""
+def full_run(pool, apart=frozenset()):
+    """Pass number -> list of (internal_id, external_id or None); pairs in ``apart`` are no candidates."""
     pool = [r for r in pool if r["is_active"]]
     results = {}
     for chain in ((1, 2, 6, 7), (3, 4, 5)):
         current = list(pool)
         for number in chain:
             if number == 5:
-                results[5] = sorted((i, None) for i in split_counts(current))
+                results[5] = sorted((i, None) for i in split_counts(current, apart))
                 continue
-            pairs = mutual_min(candidates(current, number))
+            pairs = mutual_min(candidates(current, number) - apart)
             results[number] = sorted(pairs)
             used = {x for p in pairs for x in p}
             current = [r for r in current if r["transaction_id"] not in used]
     return results
 
 
-def candidate_counts(pool):
+def candidate_counts(pool, apart=frozenset()):
     """Pass number -> (candidate pairs on the pool that pass sees, rows the pass adds)."""
     pool = [r for r in pool if r["is_active"]]
     out = {}
@@ -132,10 +132,10 @@ def candidate_counts(pool):
         current = list(pool)
         for number in chain:
             if number == 5:
-                flagged = split_counts(current)
+                flagged = split_counts(current, apart)
                 out[5] = (sum(flagged.values()), len(flagged))
                 continue
-            cands = candidates(current, number)
+            cands = candidates(current, number) - apart
             pairs = mutual_min(cands)
             out[number] = (len(cands), len(pairs))
             used = {x for p in pairs for x in p}

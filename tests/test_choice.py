@@ -64,6 +64,22 @@ def test_serial_choice_equals_mutual_minimum_rounds():
         assert dict(zip(got_i, got_n)) == {a: n for a, n in per_internal.items() if n}
 
 
+def test_pairs_that_are_ruled_out_leave_both_rows_free():
+    rng = random.Random(19)
+    for trial in range(600):
+        window, residual = rng.choice([(None, None), (30, None), (None, "institution_diff"), (None, "date_diff")])
+        cell = _cell(rng, rng.randrange(1, 10), rng.randrange(1, 10), rng.choice([60, 400]))
+        ints, exts, iq, eq, idays, edays, ikey, ekey = cell
+        barred = [rng.sample(exts, rng.randrange(len(exts) + 1)) + ["gone"] if rng.random() < 0.5 else None for _ in ints]
+        cands = _candidates(*cell, window, residual)
+        cands -= {(i, e) for i, others in zip(ints, barred) for e in others or ()}
+        internals = {"id": np.array(ints, dtype=object), "q": iq, "d": idays, "key": ikey, "td": idays, "barred": barred}
+        externals = {"id": np.array(exts, dtype=object), "q": eq, "d": edays, "key": ekey, "td": edays}
+        got_i, got_e, got_n = serial_choice(internals, externals, TOL, window, residual)
+        assert sorted((a, b) for a, b in zip(got_i, got_e) if b is not None) == sorted(mutual_min(cands)), trial
+        assert dict(zip(got_i, got_n)) == {a: n for a in ints if (n := sum(x == a for x, _ in cands))}
+
+
 def _max_matching_size(cands: set) -> int:
     adj: dict = {}
     for a, b in cands:
