@@ -78,7 +78,7 @@ def test_archive_skips_matched_null_dates_and_recent_rows(spark):
         spark,
         [
             row("g1", trade=old), row("o1", side="external", trade=old),
-            row("g2", trade=old, isin="NO2"), row("g3", trade=None, isin="NO3"), row("g4", isin="NO4"),
+            row("g2", trade=old, isin="NO2"), row("g3", trade=None, isin="NO3"), row("g4", trade=dt.date(2026, 5, 4), isin="NO4"),
         ],
     )
     matches = spark.createDataFrame([("m1", "g1", "o1", "auto_matched", None, None, None, None)], MATCH_SCHEMA)
@@ -95,7 +95,8 @@ def test_monthly_reports_and_searches(spark):
     store = store_of(
         spark,
         [
-            row("g1", trade=march), row("o1", side="external", trade=march, qty="100.0001", source="agentfeed"),
+            row("g1", trade=march, isin="NO1", qty="100"),
+            row("o1", side="external", trade=march, isin="NO1", qty="100.0001", source="agentfeed"),
             row("g2", trade=march, isin="NO2", qty="5"), row("x9", trade=march, isin="NO%", active=False),
         ],
     )
@@ -107,7 +108,7 @@ def test_monthly_reports_and_searches(spark):
     summary = {(r["status"], r["source"]): r["n"] for r in R.status_summary(store, matches, 2026, 3).collect()}
     assert summary == {("auto_matched", "fundledger"): 1, ("auto_matched", "agentfeed"): 1, ("partial", "fundledger"): 1}
     top = [(r["isin"], r["total_deviation"]) for r in R.top_deviations(store, matches, 2026, 3).collect()]
-    assert top == [("NO2", Decimal("5.000000")), ("NO0010000001", Decimal("0.000100"))]
+    assert top == [("NO2", Decimal("5.000000")), ("NO1", Decimal("0.000100"))]
     partial = R.pair_detail(store, matches, "partial", 2026, 3).collect()
     assert partial[0]["deviation_qty"] == Decimal("5.000000") and partial[0]["external_source"] is None
     status = with_status(store, matches)
@@ -124,9 +125,9 @@ def test_pool_ageing_and_match_rates(spark):
     store = store_of(
         spark,
         [
-            row("g1", trade=dt.date(2026, 6, 20)), row("o1", side="external", trade=dt.date(2026, 6, 20)),
-            row("g2", isin="NO2", trade=dt.date(2026, 5, 1)), row("g3", isin="NO3", trade=dt.date(2025, 1, 1)),
-            row("g4", isin="NO4", trade=None),
+            row("g1", key="k1", trade=dt.date(2026, 6, 20)), row("o1", side="external", key="k1", trade=dt.date(2026, 6, 20)),
+            row("g2", key="k1", isin="NO2", trade=dt.date(2026, 5, 1)), row("g3", key="k1", isin="NO3", trade=dt.date(2025, 1, 1)),
+            row("g4", key="k1", isin="NO4", trade=None),
         ],
     )
     matches = spark.createDataFrame([("m1", "g1", "o1", "auto_matched", None, None, None, None)], MATCH_SCHEMA)
