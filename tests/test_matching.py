@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.matching import matching_view, run_passes
 from ledgermatch.operators.pool import pool_counts, unmatched_pool, with_status
-from ledgermatch.operators.rollforward import replay_history
+from ledgermatch.operators.rollforward import replay_history, roll_forward
 from ledgermatch.schema import CANONICAL_SCHEMA
 
 D0 = dt.date(2025, 9, 10)
@@ -80,7 +80,7 @@ def test_institution_and_date_partials(spark):
     assert got["g3"] == ("o3", "partial", "institution_diff")
 
 
-@pytest.mark.parametrize("days, matched", [(24, True), (30, True), (31, False), (34, False)])
+@pytest.mark.parametrize("days, matched", [(0, True), (30, True), (31, False), (-30, True)])
 def test_transfer_settlement_window(spark, days, matched):
     ttype = "Transfer (Subscription)"
     rows = [
@@ -152,7 +152,7 @@ def test_passes_equal_literal_rules_on_landed_tables(reconciliation, request, wh
         assert got == expected[number], number
 
 
-def test_replay_equals_day_by_day_runs(reconciliation, small):
+def test_replay_equals_day_by_day_runs(spark, reconciliation, small, tmp_path):
     rec = reconciliation(small)
     rows = [r.asDict() for r in rec.store.collect()]
     for r in rows:
@@ -170,6 +170,17 @@ def test_replay_equals_day_by_day_runs(reconciliation, small):
     got = {r["internal_id"]: (r["external_id"], r["run_date"]) for r in replay_history(rec.store).collect()}
     assert got == expected
 
+    # In slices, with a stop in between: the second call goes on after the last finished day.
+    half = sorted({r["day"] for r in rows})[len({r["day"] for r in rows}) // 2]
+    target = str(tmp_path / "history")
+    early = roll_forward(rec.store.where(F.to_date("ingested_at") <= F.lit(half)), target, slice_rows=600)
+    assert {r["internal_id"]: (r["external_id"], r["run_date"]) for r in early.collect()} == {i: m for i, m in expected.items() if m[1] <= half}
+    runs = spark.read.parquet(f"{target}/runs").count()
+    every = roll_forward(rec.store, target, slice_rows=600)
+    assert runs > 1 and spark.read.parquet(f"{target}/runs").count() > runs
+    assert sorted((r["internal_id"], r["external_id"], r["run_date"]) for r in every.collect()) == sorted((i, *m) for i, m in expected.items())
+    assert roll_forward(rec.store, target).count() == len(expected)
+
 
 def test_candidate_counts_equal_literal_rules(reconciliation, small):
     rec = reconciliation(small)
@@ -186,7 +197,7 @@ def test_matches_have_one_row_per_internal(reconciliation, small):
 
 
 def test_distributed_zip_equals_literal_rules(reconciliation, small):
-    """Every complete cell zipped by distributed ranks gives the same pairs."""
+    """Complete cells zipped by distributed ranks, and others resolved in slices of one row, give the same pairs."""
     rec = reconciliation(small)
     expected = brute_force.full_run([r.asDict() for r in rec.store.collect()])
     result = run_passes(matching_view(unmatched_pool(rec.store, None)), large_cell_rows=0)
