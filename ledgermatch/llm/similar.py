@@ -33,7 +33,7 @@ from ledgermatch.llm.textbatch import LOWER, Fingerprints, mixed, slices, word_b
 
 WORDS = 5
 #: Shingles in a part of a block: 4 million, 32 MB.
-PART_SHINGLES = 4_000_000
+PART_SHINGLES = 2_000_000
 #: Shingles with fingerprints below this are counted for all sets, so that those of one set only can be ordered first.
 #: A fifth of a set is its prefix: it has no shared shingle unless nearly half of the set is shared.
 COUNTED = int(0.37 * 2**64)
