@@ -27,19 +27,30 @@ GROUP = ["source", "lang", "version"]
 MEASURES = ["n_documents", "n_tokens"]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
-    """``docs`` with the number of tokens of ``text`` as last column ``into``, in place of ``text``; null texts have none."""
-    others = [c for c in docs.columns if c.lower() not in (text.lower(), into.lower())]
-    rows = docs.select(F.col(text).cast("string").alias("_text"), *(F.col(f"`{c}`") for c in others))
+def count_tokens(docs: DataFrame, tokenizer: str, **counts: str) -> DataFrame:
+    """``docs`` with token counts as last columns, in place of the texts they count.
+
+    ``counts`` names the text column of each new column, ``n_tokens="text"`` if
+    nothing is given.  All are counted in one step.  Null texts have no tokens.
+    """
+    counts = counts or {"n_tokens": "text"}
+    gone = {c.lower() for c in (*counts, *counts.values())}
+    others = [c for c in docs.columns if c.lower() not in gone]
+    texts = [F.col(text).cast("string").alias(f"_text{k}") for k, text in enumerate(counts.values())]
+    rows = docs.select(*texts, *(F.col(f"`{c}`") for c in others))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_tokens(tokenizer)
         for batch in batches:
-            sizes = [np.diff(offsets) for _, _, _, offsets in text_tokens(tokenizer).encode(batch.column(0))]
-            if sizes:
-                yield pa.record_batch([*batch.columns[1:], pa.array(np.concatenate(sizes))], [*others, into])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:]]
-    return rows.mapInArrow(task, ", ".join([*fields, f"`{into}` long"]))
+            if batch.num_rows:
+                sizes = [
+                    pa.array(np.concatenate([np.diff(offsets) for _, _, _, offsets in encoder.encode(batch.column(k))]))
+                    for k in range(len(counts))
+                ]
+                yield pa.record_batch([*batch.columns[len(counts) :], *sizes], [*others, *counts])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[len(counts) :]]
+    return rows.mapInArrow(task, ", ".join([*fields, *(f"`{name}` long" for name in counts)]))
 
 
 def commit_changes(changes: DataFrame, path: str, batch: str) -> bool:

@@ -3,11 +3,16 @@
 Both kinds of tokenizer used here split a text at white space before they merge
 anything, so the ids of a text are the ids of its parts in order.  A worker
 keeps the ids of words it has seen and gathers them with numpy; only new words
-go through the tokenizer.
+go through the tokenizer.  Texts with a string that the tokenizer has a
+token of its own for, such as an end mark, are encoded whole.
 """
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+from operator import attrgetter
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -21,22 +26,26 @@ WIDE_SPACE = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200
 WIDE_START = np.isin(np.arange(256), [x[0] for x in WIDE_SPACE])
 WIDE_CODES = np.array([int.from_bytes(x.ljust(3, b"\0"), "big") for x in WIDE_SPACE])
 
+IDS = attrgetter("ids")
+
 _loaded: dict[str, TextTokens] = {}
 
 
 def text_tokens(path: str) -> TextTokens:
     """The worker's encoder for the tokenizer file at ``path``."""
     if path not in _loaded:
+        # Spark runs one task on each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _loaded[path] = TextTokens(Tokenizer.from_file(path))
     return _loaded[path]
 
 
 class TextTokens:
-    """Ids of texts without special tokens; their strings in a text are ordinary text."""
+    """Ids of texts as the tokenizer gives them with ``add_special_tokens=False``."""
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
+        self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self._keeps_space = bool(tokenizer.encode(" ", add_special_tokens=False).ids)
         self._forget()
 
@@ -68,13 +77,14 @@ class TextTokens:
             raw = data.tobytes()
             words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
             slot[new] = np.arange(len(self._slot), len(self._slot) + len(new))
-            for k, encoding in zip(slot[new].tolist(), self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                ids = encoding.ids
-                if self._used + len(ids) > len(self._ids):
-                    self._ids = np.concatenate((self._ids, np.zeros(max(len(self._ids), len(ids)), np.uint32)))
-                self._ids[self._used : self._used + len(ids)] = ids
-                self._start[k], self._size[k] = self._used, len(ids)
-                self._used += len(ids)
+            found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            total = int(size.sum())
+            if self._used + total > len(self._ids):
+                self._ids = np.concatenate((self._ids, np.zeros(max(len(self._ids), total), np.uint32)))
+            self._ids[self._used : self._used + total] = np.fromiter(chain.from_iterable(map(IDS, found)), np.uint32, total)
+            self._start[slot[new]], self._size[slot[new]] = self._used + np.cumsum(size) - size, size
+            self._used += total
             self._slot.update(zip(unique[new].tolist(), slot[new].tolist()))
         slot = slot[which]
         size = self._size[slot]
@@ -84,7 +94,14 @@ class TextTokens:
     def _parts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Parts of the texts that the tokenizer treats on their own."""
         start, end, row = word_bounds(data, offsets)
+        whole = self._with_added_tokens(data, offsets)
         if not self._keeps_space:
+            if len(whole):
+                apart = ~np.isin(row, whole)
+                row = np.concatenate((row[apart], whole))
+                order = np.argsort(row, kind="stable")
+                start = np.concatenate((start[apart], offsets[whole]))[order]
+                end, row = np.concatenate((end[apart], offsets[whole + 1]))[order], row[order]
             return start, end, row
         # A word takes the blank before it along.  What is left of white space before a word is
         # one part, but for its last character if that is no blank: it stands alone.
@@ -97,13 +114,25 @@ class TextTokens:
         cut[inner - 1] = True
         cut[inner[data[inner - 1] == 0x20]] = False
         cut[offsets] = True
-        whole = self._with_wide_space(data, offsets)
-        for k in whole:
+        for k in np.concatenate((whole, self._with_wide_space(data, offsets))):
             cut[offsets[k] + 1 : offsets[k + 1]] = False
         borders = np.flatnonzero(cut)
         start, end = borders[:-1], borders[1:]
         return start, end, np.searchsorted(offsets, start, "right") - 1
 
+    def _with_added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows that hold the string of an added token."""
+        raw, rows = data.tobytes(), set()
+        for content in self._added:
+            at = raw.find(content)
+            while at >= 0:
+                k = int(np.searchsorted(offsets, at, "right")) - 1
+                if at + len(content) <= offsets[k + 1]:
+                    rows.add(k)
+                    at = int(offsets[k + 1]) - 1
+                at = raw.find(content, at + 1)
+        return np.array(sorted(rows), np.int64)
+
     @staticmethod
     def _with_wide_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows that hold white space beyond ASCII."""

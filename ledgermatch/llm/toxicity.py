@@ -154,6 +154,10 @@ class ToxicityModel:
     def __reduce__(self):
         return ToxicityModel, (self.terms, self.weights)
 
+    def forget(self) -> None:
+        """Give back the memory of words seen, which a worker would hold through later stages."""
+        self._seen = {}
+
     def _kind(self, word: str) -> int:
         return self._automaton.match(plain(word)) or (QUOTE if QUOTES.search(word) else NONE)
 
@@ -237,6 +241,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             if found:
                 scores = pa.array(shared.value.scores(np.concatenate(found)))
                 yield pa.record_batch([*batch.columns, scores], [*batch.schema.names, "toxicity"])
+        shared.value.forget()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(task, f"{fields}, toxicity double")

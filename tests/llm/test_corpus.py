@@ -48,7 +48,7 @@ def rows():
             near[rng.randrange(len(near))] = rng.choice(words)
         texts.append(" ".join(near))
     texts += [f"{text(30)}\n{passage}\n{text(30)}" for _ in range(12)]
-    texts += [texts[0], texts[0], "a" * 900, "xy" * 300, "", None, "One", "one", "a b c d e", " \n\t", "long " * 20_000]
+    texts += [texts[0], texts[0], "a" * 900, "xy" * 300, "", None, "One", "one", "a b c d e", " \n\t", "long " * 20_000, "end <|endoftext|> mark"]
     out = [(k, t, f"s{k % 4}" if k % 9 else None, "clash") for k, t in enumerate(texts)]
     return [*out, out[3]]
 
@@ -138,8 +138,8 @@ def test_tokens_equal_the_tokenizer(name):
     rng = random.Random(2)
     parts = [" ", "  ", "\n", "\n\n", "\t", "'s", "　", "\xa0", "a", "Be", "12", "é", "İ", "!?", "<|endoftext|>", "\x1c", "🙂"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(20))) for _ in range(1500)] + [None, ""]
+    texts += ["a  <|endoftext|> b", "x <|startoftext|>\u3000y<|endoftext|>", "<|endoftext|>", "<|endof", "text|> c"]
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
     got = [ids[a:b].tolist() for _, _, ids, at in text_tokens(tokenizer(name)).encode(pa.array(texts)) for a, b in zip(at, at[1:])]
     assert got == [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
@@ -158,8 +158,10 @@ def test_token_files_round_trip(spark, docs, rows, nothing, tmp_path):
 
 
 def ids_of(path, rows, end):
-    texts = pa.array([r[1] for r in rows], pa.string())
-    return [np.append(i[a:b], end).astype("<u4") for _, _, i, at in text_tokens(path).encode(texts) for a, b in zip(at, at[1:])]
+    from tokenizers import Tokenizer
+
+    found = Tokenizer.from_file(path).encode_batch([r[1] or "" for r in rows], add_special_tokens=False)
+    return [np.append(e.ids, end).astype("<u4") for e in found]
 
 
 def test_packed_pieces_hold_each_id_once(docs, rows, nothing):
@@ -173,6 +175,12 @@ def test_packed_pieces_hold_each_id_once(docs, rows, nothing):
     for row, ids in zip(rows, ids_of(path, rows, 1)):
         sizes[row[0]] += len(ids)
     assert taken == sizes
+    whole = {row[0]: ids for row, ids in zip(rows, ids_of(path, rows, 1))}
+    for doc_id, n in Counter(r[0] for r in rows).items():
+        if n == 1:
+            own = sorted((p["start"], bytes(p["ids"])) for p in pieces if p["doc_id"] == doc_id)
+            assert b"".join(ids for _, ids in own) == whole[doc_id].tobytes()
+            assert [start for start, _ in own] == [sum(len(x) // 4 for _, x in own[:k]) for k in range(len(own))]
     for places in used.values():
         places.sort()
         assert [a for a, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
@@ -238,14 +246,18 @@ def test_mixture_meets_targets(docs, nothing):
     assert mixed_copies(nothing).count() == 0
 
 
-def test_token_totals_follow_signed_changes(spark, docs, tmp_path):
+def test_token_totals_follow_signed_changes(spark, docs, rows, tmp_path):
     path = str(tmp_path / "totals")
     changes = lambda *x: spark.createDataFrame(x, "source string, lang string, version string, tokens_before long, tokens_after long")
     assert commit_changes(changes(("a", "en", "v", None, 5), ("a", "en", "v", None, 7), (None, "en", "v", None, 1)), path, "one")
     assert not commit_changes(changes(("a", "en", "v", None, 5)), path, "one")
     assert commit_changes(changes(("a", "en", "v", 5, 9), ("a", "en", "v", 7, None), (None, "en", "v", 1, None)), path, "two")
     assert [tuple(r) for r in token_totals(spark, path).collect()] == [("a", "en", "v", 1, 9)]
-    assert count_tokens(docs, tokenizer("word_bpe_49k.json")).count() == docs.count()
+    path = tokenizer("word_bpe_49k.json")
+    counted = count_tokens(docs, path, n="text", n_sources="source").collect()
+    expected = [(r[0], len(ids) - 1) for r, ids in zip(rows, ids_of(path, rows, 0))]
+    assert sorted((r["doc_id"], r["n"]) for r in counted) == sorted(expected)
+    assert counted[0].__fields__ == ["doc_id", "size", "n", "n_sources"]
 
 
 def test_toxicity_learns_terms_and_forgives_spelling(spark):
