@@ -61,8 +61,18 @@ class Fingerprints:
         return (self._sums[size:] - self._sums[:-size]) * self._down[: len(self._sums) - size]
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, row offsets in these bytes) for runs of rows; null counts as an empty text."""
+#: What this worker remembers between tasks, each with a method ``forget``.
+MEMORIES: list = []
+
+
+def slices(column: pa.Array, size: int = SLICE_BYTES, memory: object = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, row offsets in these bytes) for runs of rows; null counts as an empty text.
+
+    Workers live on from one job to the next, so all memories but the given one are emptied first.
+    """
+    for other in MEMORIES:
+        if other is not memory:
+            other.forget()
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ledgermatch.llm.textbatch import IS_SPACE, Fingerprints, gathered, mixed, slices, word_bounds
+from ledgermatch.llm.textbatch import IS_SPACE, MEMORIES, Fingerprints, gathered, mixed, slices, word_bounds
 
 #: Words a worker remembers; it then starts afresh.
 KEPT_WORDS = 1_000_000
@@ -37,6 +37,7 @@ def text_tokens(path: str) -> TextTokens:
         # Spark runs one task on each core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _loaded[path] = TextTokens(Tokenizer.from_file(path))
+        MEMORIES.append(_loaded[path])
     return _loaded[path]
 
 
@@ -47,9 +48,14 @@ class TextTokens:
         self._tokenizer = tokenizer
         self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self._keeps_space = bool(tokenizer.encode(" ", add_special_tokens=False).ids)
-        self._forget()
+        self._start_afresh()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give back the memory of the words seen."""
+        if self._slot:
+            self._start_afresh()
+
+    def _start_afresh(self) -> None:
         self._slot: dict[int, int] = {}
         self._ids = np.zeros(1 << 20, np.uint32)
         self._start = np.zeros(KEPT_WORDS * 2, np.int64)
@@ -58,7 +64,7 @@ class TextTokens:
 
     def encode(self, column: pa.Array):
         """(first row, end row, ids, offsets of the rows in them) for runs of rows; null counts as an empty text."""
-        for begin, stop, data, offsets in slices(column):
+        for begin, stop, data, offsets in slices(column, memory=self):
             yield begin, stop, *self._encode(data, offsets)
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +73,7 @@ class TextTokens:
         mark = mixed(Fingerprints(data).of(start, end) + (end - start).astype(np.uint64))
         unique, first, which = np.unique(mark, return_index=True, return_inverse=True)
         if len(self._slot) + len(unique) > KEPT_WORDS:
-            self._forget()
+            self._start_afresh()
         if len(unique) + len(self._slot) > len(self._start):
             self._start, self._size = (np.zeros(len(unique) * 2, np.int64) for _ in range(2))
         keys = unique.tolist()
