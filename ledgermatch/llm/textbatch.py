@@ -7,6 +7,7 @@ small however large the batch is; one longer text makes a run of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,6 +62,17 @@ class Fingerprints:
         return (self._sums[size:] - self._sums[:-size]) * self._down[: len(self._sums) - size]
 
 
+#: Of the C library, where it has it: returns freed memory to the system.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def _give_back() -> None:
+    """Return what Arrow and the C library keep for later: workers live on between tasks, where it would add up."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 #: What this worker remembers between tasks, each with a method ``forget``.
 MEMORIES: list = []
 
@@ -87,8 +99,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES, memory: object = None) ->
         end = min(end, len(column))
         yield first, end, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
-    # Workers live on between tasks; what Arrow keeps for later would add up.
-    pa.default_memory_pool().release_unused()
+    _give_back()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
