@@ -115,16 +115,8 @@ def shard_quotas(blocks: DataFrame, levels: int, seed: int = 17) -> DataFrame:
     return node.select("shard", F.inline("own")).withColumnRenamed("blocks", "quota")
 
 
-def mixed_copies(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """``docs`` (``doc_id``, ``source``, ``text``) with ``size``, ``source_size``, ``target`` and ``copies``.
-
-    ``size`` is the number of words, and ``copies`` an array with the shard of
-    each copy that the mixture takes, at most ``rules.most``.  Null texts have no
-    words.  Rows without a source are a source of their own.  Repeated rows are
-    documents of their own; they share a block.  Columns with names of the new
-    ones are replaced.
-    """
-    docs = docs.drop("size", "source_size", "target", "copies")
+def _placed_copies(docs: DataFrame, rules: MixRules) -> DataFrame:
+    """(row, doc_id, size, source_size, target, copies): the whole row as a struct, so that its columns can have any names."""
     sizes = stored(docs.select("doc_id", "source", n_words("text").alias("size")), "document-sizes")
     targets = source_targets(sizes, rules)
     targets = stored(
@@ -152,12 +144,15 @@ def mixed_copies(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     blocks = stored(blocks.withColumn("part", F.when(F.col("need") <= 0, "none").when(F.col("words") <= F.col("need"), "whole").otherwise("some")), "blocks")
     # Of the one block that the target cuts, documents go in as long as they fit, long ones first.
     cut = blocks.where("part = 'some'").select("place", "block", "need")
+    # Rows with one ``doc_id`` go in together or not at all.
+    at = hashed("doc_id", "block")
     inside = placed(sizes).join(F.broadcast(cut) if small else cut, ["place", "block"])
+    inside = inside.groupBy("place", "block", at.alias("at")).agg(F.first("need").alias("need"), F.sum("size").alias("size"))
     chosen = inside.groupBy("place", "block").agg(
-        F.first("need").alias("need"), F.sort_array(F.collect_list(F.struct("size", hashed("doc_id", "block").alias("at"), "doc_id")), False).alias("docs")
+        F.first("need").alias("need"), F.sort_array(F.collect_list(F.struct("size", "at")), False).alias("docs")
     ).select("place", "block", F.expr(
-        "aggregate(docs, named_struct('need', need, 'ids', filter(transform(docs, d -> d.doc_id), d -> false)), (s, d) -> "
-        "if(d.size <= s.need, named_struct('need', s.need - d.size, 'ids', array_append(s.ids, d.doc_id)), s), s -> s.ids)"
+        "aggregate(docs, named_struct('need', need, 'ids', cast(array() as array<bigint>)), (s, d) -> "
+        "if(d.size <= s.need, named_struct('need', s.need - d.size, 'ids', array_append(s.ids, d.at)), s), s -> s.ids)"
     ).alias("chosen"))
     units = blocks.withColumn("passes", F.col("passes") + (F.col("part") != "none").cast("long")).where("passes > 0")
     units = units.select("place", "block", F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes"))).alias("round"), (F.col("passes")).alias("last"), "part")
@@ -177,17 +172,34 @@ def mixed_copies(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
             F.sort_array(F.collect_list(F.when(~some, F.col("shard")))).alias("shards"), F.max(F.when(some, F.col("shard"))).alias("extra")
         ).join(chosen, ["place", "block"], "left")
     )
-    copies = F.when(F.array_contains("chosen", F.col("doc_id")), F.array_append("shards", F.col("extra"))).otherwise(F.col("shards"))
-    columns = [f"`{c}`" for c in docs.columns]
-    return placed(docs.withColumn("size", n_words("text"))).join(stored(plan, "mix-plan"), ["place", "block"], "left").select(
-        *columns, "size", "source_size", "target", F.coalesce(copies, F.array().cast("array<long>")).alias("copies")
+    copies = F.when(F.array_contains("chosen", at), F.array_append("shards", F.col("extra"))).otherwise(F.col("shards"))
+    rows = docs.select(F.struct(*_columns(docs)).alias("row"), "doc_id", "source", n_words("text").alias("size"))
+    return placed(rows).join(stored(plan, "mix-plan"), ["place", "block"], "left").select(
+        "row", "doc_id", "size", "source_size", "target", F.coalesce(copies, F.array().cast("array<long>")).alias("copies")
     )
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
+def mixed_copies(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``text``) with ``size``, ``source_size``, ``target`` and ``copies``.
+
+    ``size`` is the number of words, and ``copies`` an array with the shard of
+    each copy that the mixture takes, at most ``rules.most``.  Null texts have no
+    words.  Rows without a source are a source of their own.  Repeated rows are
+    documents of their own; they share a block, and where only a part of it is
+    taken, all of them are or none.  Columns with names of the new ones are
+    replaced, others pass through whatever their names.
+    """
+    new = ["size", "source_size", "target", "copies"]
+    return _placed_copies(docs.drop(*new), rules).select("row.*", *new)
+
+
 def mix_sources(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """The mixture itself: a row of ``docs`` for each copy taken, by shard and in random order within it."""
-    rows = mixed_copies(docs, rules).select(*(f"`{c}`" for c in docs.columns), F.posexplode("copies").alias("_copy", "_shard"))
+    """The mixture itself: a row of ``docs``, with all its columns, for each copy taken, by shard and in random order within it."""
+    copies = _placed_copies(docs, rules).select("row", "doc_id", F.posexplode("copies").alias("copy", "shard"))
     return (
-        rows.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "_copy", F.lit(rules.seed)))
-        .select(*(f"`{c}`" for c in docs.columns))
+        copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "copy", F.lit(rules.seed))).select("row.*")
     )

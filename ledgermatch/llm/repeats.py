@@ -365,8 +365,10 @@ def remove_repeats(
     columns = docs.columns
     text = [c.lower() for c in columns].index("text")
     joined = docs.alias("d").join(
-        spans, F.col("d.doc_id").cast("long").eqNullSafe(F.col("doc")) & (F.hash("d.text").cast("long") == F.col("version")), "left"
+        spans.alias("s"),
+        F.col("d.doc_id").cast("long").eqNullSafe(F.col("s.doc")) & (F.hash("d.text").cast("long") == F.col("s.version")),
+        "left",
     )
-    joined = joined.select(*(F.col(f"d.`{c}`") for c in columns), F.col("_spans"))
+    joined = joined.select(*(F.col(f"d.`{c}`") for c in columns), F.col("s._spans").alias(max(columns, key=len) + "_"))  # no column has this name
     fields = [f"`{f.name}` {'binary' if as_bytes and k == text else f.dataType.simpleString()}" for k, f in enumerate(docs.schema)]
     return joined.mapInArrow(_without(text, len(columns), as_bytes), ", ".join([*fields, *(f"{c} long" for c in COUNTS)]))

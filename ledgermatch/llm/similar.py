@@ -21,10 +21,11 @@ its own, so no task holds more than two parts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.components import components, stored
@@ -34,6 +35,7 @@ from ledgermatch.llm.textbatch import LOWER, Fingerprints, mixed, slices, word_b
 WORDS = 5
 #: Shingles in a part of a block: 4 million, 32 MB.
 PART_SHINGLES = 4_000_000
+BATCH_BYTES = 4 << 20
 #: Shingles with fingerprints below this are counted for all sets, so that those of one set only can be ordered first.
 #: A fifth of a set is its prefix: it has no shared shingle unless nearly half of the set is shared.
 COUNTED = int(0.37 * 2**64)
@@ -212,6 +214,18 @@ def _links(rows: pa.Table) -> pa.Table:
     return pa.table({"a": node[moved], "b": node[group[moved]]})
 
 
+@contextmanager
+def _batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Send columns to Python in batches of ``size`` bytes: a batch takes its size in the executor and in its worker."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs``, which has ``doc_id`` and ``text``.
 
@@ -220,6 +234,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     and link with nothing.  Repeated rows give equal rows; a row without
     ``doc_id`` takes the id of its group, or null if it has none.
     """
+    with _batches_of(docs.sparkSession, BATCH_BYTES):
+        return _groups(docs)
+
+
+def _groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def in_two_sets(seen=None):
@@ -280,10 +299,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
         counted.join(groups, F.col("row") == F.col("doc_id"))
         .groupBy("component_id")
         .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "n", "n_shingles")).alias("first"))
-        .select(F.col("first.row").alias("_row"), F.expr("first.n > 1 and not (first.unnamed and first.n_shingles = 0)").alias("_repeated"))
+        .select(F.col("first.row").alias("row"), F.expr("first.n > 1 and not (first.unnamed and first.n_shingles = 0)").alias("repeated"))
     )
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    found = docs.withColumn("_row", row).join(stays, "_row")
-    whole = F.struct(*columns)
-    repeated = found.where("_repeated").groupBy("_row").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("_first"))
-    return found.where("not _repeated").select(*columns).unionAll(repeated.select("_first.*"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    found = docs.select(whole.alias("whole"), row.alias("row")).join(stays, "row")
+    repeated = found.where("repeated").groupBy("row").agg(F.min_by("whole", F.xxhash64(F.to_json("whole"))).alias("whole"))
+    return found.where("not repeated").select("whole.*").unionAll(repeated.select("whole.*"))

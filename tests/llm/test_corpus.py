@@ -17,7 +17,7 @@ from ledgermatch.llm.chat import escaped, format_conversations, read_back, turns
 from ledgermatch.llm.components import components
 from ledgermatch.llm.hamming import nearest_codes, sign_codes
 from ledgermatch.llm.lines import LineLimits, line_verdicts, without_common_lines
-from ledgermatch.llm.mixing import mix_sources, mixed_copies
+from ledgermatch.llm.mixing import MixRules, mix_sources, mixed_copies
 from ledgermatch.llm.packing import pack_documents, packed
 from ledgermatch.llm.repeats import GRAM, LENGTH, MANY, _compared, remove_repeats
 from ledgermatch.llm.rollup import commit_changes, count_tokens, token_totals
@@ -246,6 +246,28 @@ def test_mixture_meets_targets(docs, nothing):
     assert mixed_copies(nothing).count() == 0
 
 
+def test_any_other_column_passes_through(spark):
+    names = ["doc", "version", "start", "end", "rank", "_spans", "row", "whole", "repeated", "mark", "place", "block", "rest", "passes"]
+    names += ["documents", "in_source", "part", "need", "words", "shards", "extra", "chosen", "copy", "shard", "at", "node", "component_id"]
+    same = " ".join(f"word{k}" for k in range(60))  # made up, more than 200 bytes
+    texts = [same, same + " end", "a b c", None, "", "other words"]
+    rows = [(k, text, "s", *(f"{n}{k}" for n in names)) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    kept = lambda df: sorted(tuple(r[n] for n in ["doc_id", *names]) for r in df.collect())
+    own = [(r[0], *r[3:]) for r in rows]
+    assert kept(remove_repeats(docs)) == own
+    assert kept(mixed_copies(docs)) == own
+    assert set(kept(mix_sources(docs))) <= set(own)
+    assert kept(one_of_each(docs)) == [own[0], *own[2:]]
+
+
+def test_repeated_rows_are_not_taken_beyond_the_target(spark):
+    rows = [(7, "a b c d", "big")] * 50 + [(None, "a b", "big")] * 30 + [(k, "x " * 10, "small") for k in range(5)]  # made up
+    got = mixed_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"), MixRules(weights=(1, 4)))
+    taken = got.groupBy("source").agg(F.sum(F.col("size") * F.size("copies")).alias("n"), F.first("target").alias("target")).collect()
+    assert len(taken) == 2 and all(r["n"] <= r["target"] for r in taken)
+
+
 def test_token_totals_follow_signed_changes(spark, docs, rows, tmp_path):
     path = str(tmp_path / "totals")
     changes = lambda *x: spark.createDataFrame(x, "source string, lang string, version string, tokens_before long, tokens_after long")
