@@ -36,6 +36,7 @@ WORDS = 5
 #: Shingles in a part of a block: 4 million, 32 MB.
 PART_SHINGLES = 4_000_000
 BATCH_BYTES = 4 << 20
+COUNT_BITS = 23  # a table of 32 MB
 #: Shingles with fingerprints below this are counted for all sets, so that those of one set only can be ordered first.
 #: A fifth of a set is its prefix: it has no shared shingle unless nearly half of the set is shared.
 COUNTED = int(0.37 * 2**64)
@@ -160,18 +161,19 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     """For each set of sorted distinct numbers, the index of one set that stands for all it is linked with."""
     group = np.arange(len(sets))
     size = np.array([len(x) for x in sets])
-    values, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rarity = np.empty(len(values), np.int64)
-    rarity[np.argsort(count, kind="stable")] = np.arange(len(values))
-    bounds = np.concatenate(([0], np.cumsum(size)))
-    shared = count > 1
+    # Shingles are counted by their first bits: the table stays small however many there are, and any order serves.
+    count = np.zeros(1 << COUNT_BITS, np.int32)
+    place = lambda x: x >> np.uint64(64 - COUNT_BITS)
+    for own in sets:
+        np.add.at(count, place(own), 1)
     lists: dict[int, tuple[list[int], list[int]]] = {}
     far: list[dict[int, float]] = [{} for _ in sets]
     for x in np.argsort(size, kind="stable"):
-        own = code[bounds[x] : bounds[x + 1]]
-        own = own[np.argsort(rarity[own])][: size[x] - (8 * size[x] + 9) // 10 + 1]
+        often = count[place(sets[x])]
+        first = np.argsort(often, kind="stable")[: size[x] - (8 * size[x] + 9) // 10 + 1]
+        own = sets[x][first]
         others, theirs, mine = [], [], []
-        for position in np.flatnonzero(shared[own]):
+        for position in np.flatnonzero(often[first] > 1):
             entry = lists.setdefault(int(own[position]), ([], []))
             if entry[0]:
                 ids = np.array(entry[0])
@@ -205,10 +207,11 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(rows: pa.Table) -> pa.Table:
-    lists = rows["shingles"].combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
-    group = linked_groups([flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
+    sets = []
+    for lists in rows["shingles"].chunks:
+        bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+        sets += [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    group = linked_groups(sets)
     moved = np.flatnonzero(group != np.arange(len(group)))
     node = rows["node"].to_numpy()
     return pa.table({"a": node[moved], "b": node[group[moved]]})

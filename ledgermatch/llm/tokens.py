@@ -52,11 +52,12 @@ class TextTokens:
 
     def forget(self) -> None:
         """Give back the memory of the words seen."""
-        if self._slot:
+        if len(self._marks):
             self._start_afresh()
 
     def _start_afresh(self) -> None:
-        self._slot: dict[int, int] = {}
+        # Fingerprints of the words seen, sorted, and where their ids are listed.
+        self._marks, self._slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self._ids = np.zeros(1 << 20, np.uint32)
         self._start = np.zeros(KEPT_WORDS * 2, np.int64)
         self._size = np.zeros(KEPT_WORDS * 2, np.int64)
@@ -72,17 +73,19 @@ class TextTokens:
         # The length tells apart parts whose fingerprints could only agree by a shift.
         mark = mixed(Fingerprints(data).of(start, end) + (end - start).astype(np.uint64))
         unique, first, which = np.unique(mark, return_index=True, return_inverse=True)
-        if len(self._slot) + len(unique) > KEPT_WORDS:
+        if len(self._marks) + len(unique) > KEPT_WORDS:
             self._start_afresh()
-        if len(unique) + len(self._slot) > len(self._start):
+        if len(unique) + len(self._marks) > len(self._start):
             self._start, self._size = (np.zeros(len(unique) * 2, np.int64) for _ in range(2))
-        keys = unique.tolist()
-        slot = np.fromiter(map(self._slot.get, keys, [-1] * len(keys)), np.int64, len(keys))
+        at, slot = np.searchsorted(self._marks, unique), np.full(len(unique), -1)
+        known = np.flatnonzero(at < len(self._marks))
+        known = known[self._marks[at[known]] == unique[known]]
+        slot[known] = self._slots[at[known]]
         new = np.flatnonzero(slot < 0)
         if len(new):
             raw = data.tobytes()
             words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
-            slot[new] = np.arange(len(self._slot), len(self._slot) + len(new))
+            slot[new] = np.arange(len(self._marks), len(self._marks) + len(new))
             found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
             size = np.fromiter(map(len, found), np.int64, len(found))
             total = int(size.sum())
@@ -91,7 +94,8 @@ class TextTokens:
             self._ids[self._used : self._used + total] = np.fromiter(chain.from_iterable(map(IDS, found)), np.uint32, total)
             self._start[slot[new]], self._size[slot[new]] = self._used + np.cumsum(size) - size, size
             self._used += total
-            self._slot.update(zip(unique[new].tolist(), slot[new].tolist()))
+            self._marks = np.insert(self._marks, at[new], unique[new])
+            self._slots = np.insert(self._slots, at[new], slot[new])
         slot = slot[which]
         size = self._size[slot]
         ids, _ = gathered(self._ids, self._start[slot], size)
