@@ -6,9 +6,11 @@ import datetime as dt
 import random
 
 import brute_force
+import numpy as np
 import pytest
 from test_matching import row
 
+from ledgermatch.operators import rollforward
 from ledgermatch.operators.matching import matching_view, run_passes
 from ledgermatch.schema import CANONICAL_SCHEMA
 
@@ -53,3 +55,26 @@ def test_slices_equal_the_literal_rules(spark, types, barring):
     counts = {r["pass"]: (r["candidates"], r["pairs"]) for r in result.counts().collect()}
     assert counts == brute_force.candidate_counts(rows, apart)
     assert sum(len(pairs) for pairs in expected.values()) > 5
+
+
+def test_a_day_looks_only_at_rows_that_it_can_change(monkeypatch):
+    """Transfers whose partners never come pile up; the days after them leave them alone."""
+    seen = []
+    choose = rollforward.choose_pairs
+    monkeypatch.setattr(rollforward, "choose_pairs", lambda a, b, *how: seen.append(len(a["id"]) + len(b["id"])) or choose(a, b, *how))
+    n = 900
+    day = np.arange(n) // 3
+    internal = np.arange(n) % 3 < 2
+    yes, zero = np.ones(n, dtype=bool), np.zeros(n, dtype=np.int64)
+    rows = {
+        "id": np.array([f"{k:04d}" for k in range(n)], dtype=object),
+        "s": np.where(internal, 0, 1),
+        "source": np.where(internal, "fundledger", "brokersheet").astype(object),
+        "key": np.full(n, "north", dtype=object),
+        "eligible": yes, "has_key": yes, "has_td": yes, "has_d": yes,
+        "q": zero, "sign": zero + 1, "day": day, "td": day * 100, "d": day * 100,
+        "key_td": zero, "td_code": zero, "key_code": zero,
+    }
+    found = rollforward.replay_component(rows, False, 100, 30)
+    assert [(m[0], m[1], m[5]) for m in found] == [(f"{k:04d}", f"{k + 2:04d}", k // 3) for k in range(0, n, 3)]
+    assert sum(seen) == n
