@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -116,6 +117,21 @@ def test_similar_groups_equal_brute_force(docs, rows, nothing):
     assert similar_groups(nothing).count() == 0
 
 
+def test_similar_groups_delete_their_shuffle_files(spark, docs):
+    def files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        names = disk.getAllFiles().mkString(" ").split()
+        return {name for name in names if "/shuffle_" in name and name.endswith(".data")}
+
+    before = files()
+    groups = similar_groups(docs)
+    deadline = time.time() + 20  # files are deleted in the background
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
+    assert groups.count() == docs.count()
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]  # made up, each of more than 200 bytes
     rows = [(1, texts[0]), (1, texts[0]), (2, texts[0] + " end"), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, None), (4, None), (5, "")]
