@@ -7,9 +7,13 @@ import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from compare import rows_of_spark, same_multiset
 
 from ledgermatch.plans import ingest_queries as ingest
+from ledgermatch.schema import DEFAULT_RULES
+from ledgermatch.sources.store import slim_store_rows, store_rows
+from ledgermatch.sources.tables import LandedTables
 from ledgermatch.streaming import queries as streams
 
 SOURCES = ("ledger_rows", "sheet_confirmations", "feed_lines", "file_arrivals")
@@ -104,3 +108,35 @@ def test_stream_matching_over_days_is_one_to_one(spark, small, tmp_path):
     assert got.count() == got.select("internal_id").distinct().count()
     pairs = got.where("external_id IS NOT NULL")
     assert pairs.count() == pairs.select("external_id").distinct().count()
+
+
+class Started(Exception):
+    """Raised in place of starting a stream."""
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [streams.stream_roll_forward_matching, streams.stream_transfer_candidates],
+    ids=lambda stream: stream.__name__,
+)
+def test_source_json_does_not_enter_matching_streams(spark, small, tmp_path, monkeypatch, stream):
+    def stop(writer, _):
+        raise Started(writer._df.columns)
+
+    monkeypatch.setattr(streams, "_run", stop)
+    with pytest.raises(Started) as started:
+        stream(spark, small, target=str(tmp_path))
+    assert "eligible" in started.value.args[0] and "raw_payload" not in started.value.args[0]
+
+
+def test_batches_stored_with_their_source_json_stay_eligible(spark, small, tmp_path):
+    tables = LandedTables(spark, small)
+    slim = slim_store_rows(tables)
+    first = "crc32(transaction_id) % 2 = 0"
+    store_rows(tables).where(first).write.parquet(str(tmp_path / "store" / "batch=0"))
+    slim.where(f"not {first}").write.parquet(str(tmp_path / "store" / "batch=1"))
+    columns = ["transaction_id", "side", "eligible"]
+    got = rows_of_spark(streams.stored_rows(spark, str(tmp_path), DEFAULT_RULES).select(*columns))
+    assert any(row[2] for row in got)
+    ok, a, b = same_multiset(got, rows_of_spark(slim.select(*columns)))
+    assert ok, (a, b)
