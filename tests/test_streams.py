@@ -116,7 +116,7 @@ class Started(Exception):
 
 @pytest.mark.parametrize(
     "stream",
-    [streams.stream_roll_forward_matching, streams.stream_transfer_candidates],
+    [streams.stream_roll_forward_matching, streams.stream_transfer_candidates, streams.stream_archive_ttl],
     ids=lambda stream: stream.__name__,
 )
 def test_source_json_does_not_enter_matching_streams(spark, small, tmp_path, monkeypatch, stream):
