@@ -20,7 +20,7 @@ from ledgermatch.llm.hamming import nearest_codes, sign_codes
 from ledgermatch.llm.lines import LineLimits, line_verdicts, without_common_lines
 from ledgermatch.llm.mixing import MixRules, mix_sources, mixed_copies
 from ledgermatch.llm.packing import pack_documents, packed
-from ledgermatch.llm.repeats import GRAM, LENGTH, MANY, _compared, remove_repeats
+from ledgermatch.llm.repeats import COUNTS, GRAM, LENGTH, MANY, _compared, _without, remove_repeats
 from ledgermatch.llm.rollup import commit_changes, count_tokens, token_totals
 from ledgermatch.llm.similar import one_of_each, similar_groups
 from ledgermatch.llm.tokenfiles import decoded, encoded, read_tokens, write_tokens
@@ -97,6 +97,19 @@ def test_runs_around_a_shared_passage_are_not_gathered(spark):
     assert largest(20) <= 20
 
 
+def test_texts_without_their_repeats_come_in_small_batches():
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    texts = [f"{k:03}" + "é" * 50_000 for k in range(60)]  # made up, 6 MB
+    spans = [[{"start": 1, "end": 3}], None] * 30
+    batch = pa.record_batch([pa.array(range(60)), pa.array(texts), pa.array(spans, span)], ["doc_id", "text", "spans"])
+    got = list(_without(1, 2, False)(iter([batch])))
+    assert max(x["text"].nbytes for x in got) < 2 << 20
+    rows = [row for x in got for row in x.to_pylist()]
+    assert [row["doc_id"] for row in rows] == list(range(60))
+    assert [row["text"] for row in rows] == [t[0] + t[3:] if k % 2 == 0 else t for k, t in enumerate(texts)]
+    assert [[row[c] for c in COUNTS] for row in rows] == [[100_003, 2, 1], [100_003, 0, 0]] * 30
+
+
 def shingle_set(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
