@@ -23,7 +23,7 @@ from ledgermatch.llm.packing import pack_documents, packed
 from ledgermatch.llm.repeats import COUNTS, GRAM, LENGTH, MANY, _compared, _without, remove_repeats
 from ledgermatch.llm.rollup import commit_changes, count_tokens, token_totals
 from ledgermatch.llm.similar import one_of_each, similar_groups
-from ledgermatch.llm.tokenfiles import decoded, encoded, read_tokens, write_tokens
+from ledgermatch.llm.tokenfiles import _counted, decoded, encoded, read_tokens, write_tokens
 from ledgermatch.llm.tokens import text_tokens
 from ledgermatch.llm.toxicity import TermAutomaton, learn_toxicity, score_toxicity
 
@@ -193,6 +193,16 @@ def ids_of(path, rows, end):
     return [np.append(e.ids, end).astype("<u4") for e in found]
 
 
+def test_ids_of_short_texts_are_counted_together(monkeypatch):
+    ids = [np.array(x, "<u2") for x in ([7, 7, 40_000], [], [7])] * 100
+    columns = [pa.array(range(300)), pa.array([2] * 300), pa.array([x.tobytes() for x in ids])]
+    counts, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x: counts.append(len(x)) or count(x))
+    batch = pa.record_batch(columns, ["doc_id", "width", "ids"])
+    assert [x.to_pydict() for x in _counted(iter([batch, batch.slice(0, 0)]))] == [{"id": [7, 40_000], "n": [300, 100]}]
+    assert counts == [400]
+
+
 def test_packed_pieces_hold_each_id_once(docs, rows, nothing):
     path = tokenizer("word_bpe_49k.json")
     pieces = pack_documents(docs, path).collect()
